@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeline.functions.hashing import KEY_BITS, hash_key
@@ -46,10 +46,10 @@ def seeded_shuffle(df: DataFrame, seed, salt=0, id_col: str = "sample_id",
                    out: str = "pos", by: list[str] | None = None) -> DataFrame:
     """Add ``key`` = md5 key of "SEED:SALT:ID" and ``pos``, the 0-based rank by (key, ID).
 
-    ``seed`` and ``salt`` may be literals or column names (per-run seeds).
+    ``seed`` and ``salt`` are numbers, or Columns for per-row values (per-run seeds).
     """
-    seed_c = F.col(seed) if isinstance(seed, str) else F.lit(str(seed))
-    salt_c = F.col(salt) if isinstance(salt, str) else F.lit(str(salt))
+    seed_c = seed if isinstance(seed, Column) else F.lit(str(seed))
+    salt_c = salt if isinstance(salt, Column) else F.lit(str(salt))
     keyed = df.withColumn("key", hash_key(seed_c, salt_c, F.col(id_col)))
     return rank_by_key(keyed, "key", id_col, by=by, out=out)
 

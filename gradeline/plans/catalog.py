@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import flowers
+from gradeline.plans import flowers, logistic, sampling
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -16,4 +16,18 @@ JOBS = {
     "duplicate_flower_measurements": flowers.duplicate_flower_measurements,
     "feature_pairs": flowers.feature_pairs,
     "class_scatter": flowers.class_scatter,
+    "seeded_shuffle": sampling.seeded_shuffle,
+    "train_val_split": sampling.train_val_split,
+    "assign_batches": sampling.assign_batches,
+    "collate_batches": sampling.collate_batches,
+    "batch_counts": sampling.batch_counts,
+    "score_logistic": logistic.score_logistic,
+    "classify_threshold": logistic.classify_threshold,
+    "binary_cross_entropy": logistic.binary_cross_entropy,
+    "accuracy_by_split": logistic.accuracy_by_split,
+    "outcome_scatter": logistic.outcome_scatter,
+    "logistic_gradient": logistic.logistic_gradient,
+    "optimizer_step": logistic.optimizer_step,
+    "evaluate_epochs": logistic.evaluate_epochs,
+    "parameter_trace": logistic.parameter_trace,
 }
