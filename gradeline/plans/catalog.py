@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import flowers, logistic, sampling
+from gradeline.plans import flowers, logistic, runs, sampling
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -30,4 +30,13 @@ JOBS = {
     "optimizer_step": logistic.optimizer_step,
     "evaluate_epochs": logistic.evaluate_epochs,
     "parameter_trace": logistic.parameter_trace,
+    "epoch_loss": runs.epoch_loss,
+    "evaluation_loss": runs.evaluation_loss,
+    "train_val_loss_gap": runs.train_val_loss_gap,
+    "batch_loss_quantiles": runs.batch_loss_quantiles,
+    "run_summary": runs.run_summary,
+    "convergence_epoch": runs.convergence_epoch,
+    "lr_comparison": runs.lr_comparison,
+    "stale_runs": runs.stale_runs,
+    "run_lineage": runs.run_lineage,
 }
