@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import flowers, logistic, runs, sampling
+from gradeline.plans import checkpoints, flowers, logistic, runs, sampling
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -39,4 +39,13 @@ JOBS = {
     "lr_comparison": runs.lr_comparison,
     "stale_runs": runs.stale_runs,
     "run_lineage": runs.run_lineage,
+    "checkpoint_catalog": checkpoints.checkpoint_catalog,
+    "latest_checkpoint_per_run": checkpoints.latest_checkpoint_per_run,
+    "checkpoint_integrity": checkpoints.checkpoint_integrity,
+    "checkpoint_cadence_audit": checkpoints.checkpoint_cadence_audit,
+    "expand_checkpoint_params": checkpoints.expand_checkpoint_params,
+    "weight_heatmap": checkpoints.weight_heatmap,
+    "restore_checkpoint": checkpoints.restore_checkpoint,
+    "write_checkpoints": checkpoints.write_checkpoints,
+    "init_params": checkpoints.init_params,
 }
