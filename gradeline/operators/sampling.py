@@ -138,3 +138,28 @@ def index_within_group(df: DataFrame, by: list[str], order: str, out: str = "idx
     """0-based running number within each group of ``by``, ordered by ``order``."""
     w = Window.partitionBy(*by).orderBy(order)
     return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
+
+
+def rank_sorted(df: DataFrame, by: list[str], order: str, out: str = "idx", partitions: int | None = None) -> DataFrame:
+    """0-based, gap-free rank by ``order`` within each group of ``by``, balanced under skew.
+
+    Rows are range-partitioned on (by, order), so a group holding a third of
+    all rows is spread over many tasks instead of one window partition. Each
+    row's index within its task and group comes from the consecutive
+    ``monotonically_increasing_id`` of a sorted partition; per (task, group)
+    counts (a small table) turn into offsets. The sorted input is
+    checkpointed once so that ids cannot change on recomputation.
+    """
+    from gradeline.session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    s = (df.repartitionByRange(n, *by, order).sortWithinPartitions(*by, order)
+         .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
+    s = s.checkpoint(eager=True)
+    parts = s.groupBy("_pid", *by).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    w = Window.partitionBy(*by).orderBy("_pid")
+    parts = parts.withColumn("_off", F.sum("_cnt").over(w) - F.col("_cnt")).drop("_cnt")
+    j = s.join(parts, ["_pid", *by], "inner")
+    return j.withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("int")).drop(
+        "_pid", "_mid", "_first", "_off")

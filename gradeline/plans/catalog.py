@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import checkpoints, flowers, logistic, runs, sampling
+from gradeline.plans import checkpoints, flowers, images, logistic, runs, sampling
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -48,4 +48,15 @@ JOBS = {
     "restore_checkpoint": checkpoints.restore_checkpoint,
     "write_checkpoints": checkpoints.write_checkpoints,
     "init_params": checkpoints.init_params,
+    "validate_image_objects": images.validate_image_objects,
+    "ingest_image_folder": images.ingest_image_folder,
+    "normalize_pixels": images.normalize_pixels,
+    "image_load_report": images.image_load_report,
+    "image_class_balance": images.image_class_balance,
+    "duplicate_image_content": images.duplicate_image_content,
+    "approx_distinct_images": images.approx_distinct_images,
+    "file_manifest": images.file_manifest,
+    "index_within_class": images.index_within_class,
+    "decode_labels": images.decode_labels,
+    "export_image_folder": images.export_image_folder,
 }
