@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -54,7 +55,7 @@ def mlp_forward(x: np.ndarray, layers: list[Layer], output_relu: bool = True) ->
 
 def _fixed_matrix(arr: pa.Array, width: int) -> np.ndarray:
     """A list<float> Arrow column of equal-length rows as a float64 [n, width] matrix."""
-    flat = pa.compute.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64)
+    flat = pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64)
     n = len(arr)
     if flat.size != n * width:
         raise ValueError(f"expected rows of {width} values")
@@ -99,3 +100,91 @@ def classify_argmax(scored: DataFrame) -> DataFrame:
 def softmax_loss(scored: DataFrame) -> DataFrame:
     """Per-row ``loss`` = logsumexp(outputs) - outputs[label]."""
     return scored.withColumn("loss", softmax_cross_entropy(F.col("outputs"), F.col("label")))
+
+
+def mlp_backward(x: np.ndarray, y: np.ndarray, layers: list[Layer], output_relu: bool = True):
+    """Summed (not averaged) softmax cross-entropy gradients of a batch, and its loss sum.
+
+    With z_l = h_(l-1) W_l + b_l: the output delta is (softmax(h_L) - onehot(y))
+    masked by [z_L > 0] under an output ReLU; hidden deltas are
+    (d_(l+1) W_(l+1)^T) * [z_l > 0]; dW_l = h_(l-1)^T d_l and db_l = sum(d_l).
+    """
+    hs, zs = [x], []
+    h = x
+    last = len(layers) - 1
+    for k, layer in enumerate(layers):
+        z = h @ layer.w + layer.b
+        zs.append(z)
+        h = np.maximum(z, 0.0) if (k < last or output_relu) else z
+        hs.append(h)
+    out = hs[-1]
+    mx = out.max(axis=1, keepdims=True)
+    e = np.exp(out - mx)
+    s = e.sum(axis=1, keepdims=True)
+    prob = e / s
+    rows = np.arange(len(y))
+    loss = float((np.log(s[:, 0]) + mx[:, 0] - out[rows, y]).sum())
+    d = prob
+    d[rows, y] -= 1.0
+    if output_relu:
+        d = d * (zs[-1] > 0)
+    grads = [None] * len(layers)
+    for k in range(last, -1, -1):
+        grads[k] = (hs[k].T @ d, d.sum(axis=0))
+        if k > 0:
+            d = (d @ layers[k].w.T) * (zs[k - 1] > 0)
+    return grads, loss
+
+
+def mlp_gradient_sums(df: DataFrame, layers: list[Layer], output_relu: bool = True,
+                      features: str = "pixels", label: str = "label") -> DataFrame:
+    """Per-partition gradient sums as (layer, kind, i, sums array<double>, n) rows.
+
+    Each task folds all its Arrow batches into one set of sums before
+    yielding, so the shuffle carries one model-sized block per task, not rows.
+    """
+    spark = df.sparkSession
+    width = layers[0].w.shape[0]
+    bc = spark.sparkContext.broadcast([(l.w, l.b) for l in layers])
+    schema = "layer int, kind string, i int, sums array<double>, n bigint, loss double"
+
+    def run(batches):
+        net = [Layer(w, b) for w, b in bc.value]
+        acc = [(np.zeros_like(l.w), np.zeros_like(l.b)) for l in net]
+        n = 0
+        loss = 0.0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = _fixed_matrix(batch.column(features), width)
+            y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
+            grads, lsum = mlp_backward(x, y, net, output_relu)
+            for k, (gw, gb) in enumerate(grads):
+                acc[k][0][...] += gw
+                acc[k][1][...] += gb
+            n += len(y)
+            loss += lsum
+        if n == 0:
+            return
+        for k, (gw, gb) in enumerate(acc):
+            rows = gw.shape[0]
+            yield pa.RecordBatch.from_pydict({
+                "layer": pa.array([k] * (rows + 1), pa.int32()),
+                "kind": pa.array(["w"] * rows + ["b"], pa.string()),
+                "i": pa.array(list(range(rows)) + [0], pa.int32()),
+                "sums": pa.array([r for r in gw] + [gb], pa.list_(pa.float64())),
+                "n": pa.array([n] * (rows + 1), pa.int64()),
+                "loss": pa.array([loss if k == 0 else 0.0] * (rows + 1), pa.float64())})
+
+    return df.select(features, label).mapInArrow(run, schema)
+
+
+def mlp_gradient(df: DataFrame, layers: list[Layer], output_relu: bool = True, features: str = "pixels",
+                 label: str = "label") -> DataFrame:
+    """Mean gradient of every weight and bias as (layer, kind, i, j, grad) rows."""
+    sums = mlp_gradient_sums(df, layers, output_relu, features, label)
+    total = sums.filter((F.col("layer") == 0) & (F.col("kind") == "b")).agg(F.sum("n")).first()[0] or 0
+    cells = sums.select("layer", "kind", "i", F.posexplode("sums").alias("j", "s"))
+    g = cells.groupBy("layer", "kind", "i", "j").agg(F.sum("s").alias("s"))
+    return g.select("layer", "kind", "i", F.col("j").cast("int").alias("j"),
+                    (F.col("s") / F.lit(float(total) if total else float("nan"))).alias("grad"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import checkpoints, flowers, images, logistic, runs, sampling
+from gradeline.plans import checkpoints, flowers, images, logistic, mlp, runs, sampling
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -59,4 +59,9 @@ JOBS = {
     "index_within_class": images.index_within_class,
     "decode_labels": images.decode_labels,
     "export_image_folder": images.export_image_folder,
+    "score_mlp": mlp.score_mlp,
+    "classify_argmax": mlp.classify_argmax,
+    "softmax_cross_entropy": mlp.softmax_cross_entropy,
+    "confusion_matrix": mlp.confusion_matrix,
+    "mlp_gradient": mlp.mlp_gradient,
 }
