@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import checkpoints, flowers, images, logistic, mlp, runs, sampling
+from gradeline.plans import checkpoints, flowers, images, logistic, mlp, runs, sampling, streams
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -64,4 +64,8 @@ JOBS = {
     "softmax_cross_entropy": mlp.softmax_cross_entropy,
     "confusion_matrix": mlp.confusion_matrix,
     "mlp_gradient": mlp.mlp_gradient,
+    "run_status_stream": streams.run_status_stream,
+    "stream_epoch_losses": streams.stream_epoch_losses,
+    "stream_run_errors": streams.stream_run_errors,
+    "merge_epoch_losses": streams.merge_epoch_losses,
 }
