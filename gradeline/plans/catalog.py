@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import checkpoints, flowers, images, logistic, mlp, runs, sampling, streams
+from gradeline.plans import checkpoints, flowers, images, logistic, mlp, runs, sampling, search, streams
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -68,4 +68,10 @@ JOBS = {
     "stream_epoch_losses": streams.stream_epoch_losses,
     "stream_run_errors": streams.stream_run_errors,
     "merge_epoch_losses": streams.merge_epoch_losses,
+    "sample_trials": search.sample_trials,
+    "best_trials": search.best_trials,
+    "trial_dimension_effects": search.trial_dimension_effects,
+    "update_search_space": search.update_search_space,
+    "ingest_flower_samples": flowers.ingest_flower_samples,
+    "write_run_metrics": runs.write_run_metrics,
 }

@@ -71,3 +71,25 @@ def class_scatter(spark: SparkSession, root: str, target: int = 0) -> DataFrame:
     classes = fl.class_dictionary(read_table(spark, root, "class_names"), "flowers")
     return fl.class_scatter(_valid(spark, root), classes, target).select(
         "sample_id", "class_name", "is_target", "x_name", "y_name", "x", "y")
+
+
+def ingest_flower_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate raw rows: write clean examples and a quarantine table; return every row's status.
+
+    The input is read with the fixed schema, so a mistyped file fails. Clean
+    rows are (sample_id, features, label); quarantined rows keep their values
+    and reason. Laws: ok + quarantined = input rows; the clean table holds
+    exactly the ok rows.
+    """
+    from gradeline.session import scratch_path
+    from gradeline.sources.flowers import read_flower_parquet
+    out = out or scratch_path(spark, "flower-ingest")
+    raw = read_flower_parquet(spark, f"{root.rstrip('/')}/flower_samples.parquet")
+    status = fl.ingest_flower_status(raw, read_table(spark, root, "class_names"))
+    status.write.mode("overwrite").parquet(f"{out}/status")
+    status = spark.read.parquet(f"{out}/status")
+    fl.assemble_features(status.filter(F.col("status") == "ok")).select("sample_id", "features", "label") \
+        .write.mode("overwrite").parquet(f"{out}/clean")
+    status.filter(F.col("status") != "ok").withColumnRenamed("status", "reason").drop("label") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    return status

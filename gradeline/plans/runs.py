@@ -51,3 +51,17 @@ def stale_runs(spark: SparkSession, root: str) -> DataFrame:
 def run_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Each run's root run and depth along its fork links."""
     return rn.run_lineage(read_table(spark, root, "training_runs"))
+
+
+def write_run_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Long-form metrics per run, epoch and split, written partitioned by run_id and read back.
+
+    Partitions are overwritten dynamically, so a rerun replaces a run's
+    metrics instead of appending a second copy.
+    """
+    from gradeline.session import scratch_path
+    out = out or scratch_path(spark, "run-metrics")
+    metrics = rn.run_metrics(read_table(spark, root, "batch_losses"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    metrics.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(out)
+    return spark.read.parquet(out).select("run_id", "epoch", "split", "metric", "value")
