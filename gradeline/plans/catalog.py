@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gradeline.plans import checkpoints, flowers, images, logistic, mlp, runs, sampling, search, streams
+from gradeline.plans import checkpoints, flowers, images, logistic, mlp, runs, sampling, search, streams, training
 
 JOBS = {
     "drop_null_rows": flowers.drop_null_rows,
@@ -74,4 +74,9 @@ JOBS = {
     "update_search_space": search.update_search_space,
     "ingest_flower_samples": flowers.ingest_flower_samples,
     "write_run_metrics": runs.write_run_metrics,
+    "train_flower_classifier": training.train_flower_classifier,
+    "train_image_classifier": training.train_image_classifier,
+    "fit_logistic": training.fit_logistic,
+    "fit_mlp": training.fit_mlp,
+    "fit_run_grid": training.fit_run_grid,
 }
