@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gradeline.operators import sampling as sm
 from gradeline.operators import training as tr
 from gradeline.operators.checkpoints import on_cadence
-from gradeline.plans.checkpoints import init_params_table
 from gradeline.plans.flowers import _valid
 from gradeline.plans.images import IMAGE_ROOT, labelled_examples
 from gradeline.session import scratch_path
@@ -118,12 +117,9 @@ def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str
     if epoch_cap:
         for s in specs.values():
             s.epochs = min(s.epochs, epoch_cap)
-    tr.expected_size_ok(specs)
-    run_df = read_table(spark, root, "training_runs").filter(F.col("run_id").isin(list(specs)))
-    init = tr.init_state(spark, init_params_table(run_df), specs)
     examples = examples_fn(specs)
     save = {r["run_id"]: (lambda e: True) if save_all else _save_rule(r) for r in runs}
-    result = tr.fit(spark, examples, specs, init, f"{out}/work", save=save)
+    result = tr.fit(spark, examples, specs, None, f"{out}/work", save=save)
     return result, specs
 
 
@@ -220,10 +216,7 @@ def fit_run_grid(spark: SparkSession, root: str, epochs: int = 12, out: str | No
                      "shards": 1, "eval_every": 1, "save_checkpoints": False})
     specs = {r["run_id"]: tr.spec_from_row(r) for r in rows}
     targets = {r["run_id"]: r["target"] for r in rows}
-    cfg = spark.createDataFrame([(r["run_id"], "logistic", str(int(r["seed"])), [], ) for r in rows],
-                                "run_id string, model string, seed string, hidden array<int>")
-    init = tr.init_state(spark, init_params_table(cfg), specs)
-    result = tr.fit(spark, flower_examples(spark, root, specs, targets), specs, init, f"{out}/work")
+    result = tr.fit(spark, flower_examples(spark, root, specs, targets), specs, None, f"{out}/work")
     metrics = _write_outputs(spark, out, result, specs, {r["run_id"]: r for r in rows})
     info = spark.createDataFrame([(r["run_id"], r["target"], float(r["lr"]), r["seed"]) for r in rows],
                                  "run_id string, target int, lr double, seed decimal(20,0)")
