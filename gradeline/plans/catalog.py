@@ -79,4 +79,7 @@ JOBS = {
     "fit_logistic": training.fit_logistic,
     "fit_mlp": training.fit_mlp,
     "fit_run_grid": training.fit_run_grid,
+    "resume_training": training.resume_training,
+    "evaluate_trials": training.evaluate_trials,
+    "architecture_search": training.architecture_search,
 }

@@ -222,3 +222,126 @@ def fit_run_grid(spark: SparkSession, root: str, epochs: int = 12, out: str | No
                                  "run_id string, target int, lr double, seed decimal(20,0)")
     return metrics.join(F.broadcast(info), "run_id").select("run_id", "target", "lr", "seed", "epoch", "split", "n",
                                                           "loss", "accuracy")
+
+
+def resume_training(spark: SparkSession, root: str, run_id: str | None = None, epoch: int | None = None,
+                    target_epochs: int | None = None, lr: float | None = None,
+                    out: str | None = None) -> DataFrame:
+    """Continue a run from a saved checkpoint's weights and Adam state up to ``target_epochs``.
+
+    Without a run, the smallest run_id whose latest restorable epoch is short
+    of its plan is resumed to the plan. A learning rate different from the
+    run's forks a new run id (``<run>-lr<lr>``) whose parent is the old run.
+    Mini-batch order depends on (seed, epoch), so a resumed run takes the
+    same steps an unbroken one would.
+    """
+    from gradeline.operators import checkpoints as ck
+    from gradeline.plans.checkpoints import restore_checkpoint
+
+    out = out or scratch_path(spark, "resume")
+    runs = read_table(spark, root, "training_runs")
+    latest = ck.latest_checkpoint_per_run(read_table(spark, root, "checkpoint_meta"),
+                                          read_table(spark, root, "checkpoint_tensors"))
+    if run_id is None:
+        cand = latest.join(runs.select("run_id", "epochs"), "run_id").filter(F.col("epoch") < F.col("epochs"))
+        pick = cand.orderBy("run_id").first() or latest.orderBy("run_id").first()
+        if pick is None:
+            raise FileNotFoundError("no restorable checkpoint")
+        run_id, epoch = pick["run_id"], int(pick["epoch"])
+    elif epoch is None:
+        row = latest.filter(F.col("run_id") == run_id).first()
+        if row is None:
+            raise FileNotFoundError(f"no restorable checkpoint of {run_id}")
+        epoch = int(row["epoch"])
+    run = runs.filter(F.col("run_id") == run_id).first().asDict()
+    params = restore_checkpoint(spark, root, run_id, epoch)
+    spec = tr.spec_from_row(run)
+    target = target_epochs or (run["epochs"] if run["epochs"] > epoch else epoch + 2)
+    if spec.model != "logistic":
+        target = min(target, epoch + 20)
+    new_id = run_id
+    if lr is not None and float(lr) != float(run["lr"]):
+        new_id = f"{run_id}-lr{lr}"
+        spec.lr = float(lr)
+    spec.run_id, spec.epochs = new_id, target
+    rows = [r.asDict() for r in params.collect()]
+    state = tr.params_from_rows(rows, spec.widths)
+    specs = {new_id: spec}
+    if spec.model == "logistic":
+        examples = flower_examples(spark, root, specs, {new_id: run["target"]})
+    else:
+        examples = image_examples(spark, root, specs)
+    run.update(run_id=new_id, lr=spec.lr, epochs=target, parent_run_id=run_id)
+    result = tr.fit(spark, examples, specs, {new_id: state}, f"{out}/work", start_epoch=epoch,
+                    save={new_id: _save_rule(run)})
+    metrics = _write_outputs(spark, out, result, specs, {new_id: run})
+    return metrics.select("run_id", F.lit(run_id).alias("parent_run_id"), F.lit(epoch).alias("resumed_from"),
+                          "epoch", "split", "n", "loss", "accuracy")
+
+
+def trial_specs(trials: list, epochs: int, seed: int = 42) -> dict:
+    """Run specs of search trials: len(layers) hidden layers of width channel_size."""
+    specs = {}
+    for t in trials:
+        depth = len(t["layers"] or ["conv2d"])
+        opt = t["optimizer"] or "adam"
+        specs[f"trial-{t['trial_id']}"] = tr.RunSpec(
+            f"trial-{t['trial_id']}", "mlp", seed, float(t["learning_rate"] or 0.001), int(t["batch_size"] or 64),
+            epochs, [3072, *([int(t["channel_size"] or 64)] * depth), 10], opt, True, 1, epochs, 10)
+    return specs
+
+
+def evaluate_trial_settings(spark: SparkSession, root: str, trials: DataFrame, epochs: int = 3,
+                            seed: int = 42, out: str | None = None) -> DataFrame:
+    """Train one network per trial (all in one job) and score it on the test images.
+
+    The default evaluator is a ReLU network of ``len(layers)`` hidden layers
+    of width ``channel_size`` trained with the trial's rate, batch size and
+    optimizer; layer type and kernel size do not reach it.
+    """
+    from gradeline.operators.search import with_defaults
+    out = out or scratch_path(spark, "trials")
+    rows = with_defaults(trials).collect()
+    specs = trial_specs(rows, epochs, seed)
+    result = tr.fit(spark, image_examples(spark, root, specs), specs, None, f"{out}/work",
+                    save={r: False for r in specs})
+    acc = {(r, s): (n, loss, a) for r, e, s, n, loss, a in result.metrics if e == epochs}
+    data = [(t["trial_id"], *acc.get((f"trial-{t['trial_id']}", "val"), (0, None, None))) for t in rows]
+    scores = spark.createDataFrame(data, "trial_id bigint, n bigint, loss double, accuracy double")
+    return with_defaults(trials).drop("accuracy").join(scores, "trial_id", "inner")
+
+
+def evaluate_trials(spark: SparkSession, root: str, epochs: int = 3) -> DataFrame:
+    """Validation accuracy of an image classifier trained with every logged trial's settings."""
+    trials = read_table(spark, root, "search_trials").select(
+        "trial_id", "round", "layers", "kernel_size", "channel_size", "learning_rate", "batch_size", "optimizer")
+    return evaluate_trial_settings(spark, root, trials, epochs).select(
+        "trial_id", "round", "layers", "kernel_size", "channel_size", "learning_rate", "batch_size", "optimizer",
+        "n", "loss", "accuracy")
+
+
+def architecture_search(spark: SparkSession, root: str, rounds: int = 2, per_round: int = 8, epochs: int = 2,
+                        top_k: int = 4, seed: int = 0) -> DataFrame:
+    """Rounds of sample -> train and score -> reweight; returns every trial with the best ranked first.
+
+    Each round draws ``per_round`` trials from the current weights, trains
+    them together, and reweights the space by value frequency among the
+    ``top_k`` best trials so far (cross-entropy method).
+    """
+    from gradeline.operators import search as sr
+    space = read_table(spark, root, "search_space")
+    weights = space
+    scored = None
+    for rnd in range(rounds):
+        drawn = sr.sample_trials(spark, weights, per_round, seed + rnd, first_id=rnd * per_round) \
+            .withColumn("round", F.lit(rnd))
+        got = evaluate_trial_settings(spark, root, drawn, epochs).checkpoint(eager=True)
+        scored = got if scored is None else scored.unionByName(got)
+        new = sr.update_search_space(scored, space, top_k).select("dimension", "value", "weight")
+        lr_rows = space.filter(F.col("dimension") == "learning_rate").select("dimension", "value", "weight")
+        weights = new.unionByName(lr_rows).checkpoint(eager=True)
+    from pyspark.sql import Window
+    order = [F.desc_nulls_last("accuracy"), F.asc("trial_id")]
+    return scored.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "rank", "round", "trial_id", "accuracy", "layers", "kernel_size", "channel_size", "learning_rate",
+        "batch_size", "optimizer")
