@@ -82,4 +82,5 @@ JOBS = {
     "resume_training": training.resume_training,
     "evaluate_trials": training.evaluate_trials,
     "architecture_search": training.architecture_search,
+    "checkpoint_weight_drift": checkpoints.checkpoint_weight_drift,
 }
