@@ -92,7 +92,7 @@ def _write_events(spark, out, result, specs):
     saved = {}
     for r, e, *_ in result.saved:
         saved.setdefault(r, set()).add(e)
-    train_loss = {(r, e): loss for r, e, split, n, loss, acc in result.metrics if split == "train"}
+    train_loss = result.epoch_loss
     for r, s in specs.items():
         seq = 0
         ev.append((r, seq, t0, "started", 0, 0, 0, None, None, None))
@@ -111,7 +111,7 @@ def _write_events(spark, out, result, specs):
 
 
 def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str, epoch_cap: int | None = None,
-               save_all: bool = False):
+               save_all: bool = False, log_batches: bool = False):
     """Train the given ``training_runs`` rows from their seeded initial weights."""
     specs = {r["run_id"]: tr.spec_from_row(r) for r in runs}
     if epoch_cap:
@@ -119,7 +119,7 @@ def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str
             s.epochs = min(s.epochs, epoch_cap)
     examples = examples_fn(specs)
     save = {r["run_id"]: (lambda e: True) if save_all else _save_rule(r) for r in runs}
-    result = tr.fit(spark, examples, specs, None, f"{out}/work", save=save)
+    result = tr.fit(spark, examples, specs, None, f"{out}/work", save=save, log_batches=log_batches)
     return result, specs
 
 
@@ -166,7 +166,7 @@ def fit_logistic(spark: SparkSession, root: str, run_id: str | None = None, out:
     run = _default_run(spark, root, "logistic") if run_id is None else \
         read_table(spark, root, "training_runs").filter(F.col("run_id") == run_id).first()
     result, specs = train_runs(spark, root, [run], lambda sp: flower_examples(spark, root, sp, {run["run_id"]: run["target"]}),
-                               out, save_all=True)
+                               out, save_all=True, log_batches=True)
     return _fit_table(spark, out, result, specs, run)
 
 
@@ -178,7 +178,7 @@ def fit_mlp(spark: SparkSession, root: str, run_id: str | None = None, out: str
     run = runs.orderBy(F.col("epochs"), F.col("run_id")).first() if run_id is None else \
         runs.filter(F.col("run_id") == run_id).first()
     result, specs = train_runs(spark, root, [run], lambda sp: image_examples(spark, root, sp), out, epoch_cap,
-                               save_all=True)
+                               save_all=True, log_batches=True)
     return _fit_table(spark, out, result, specs, run)
 
 
@@ -216,7 +216,8 @@ def fit_run_grid(spark: SparkSession, root: str, epochs: int = 12, out: str | No
                      "shards": 1, "eval_every": 1, "save_checkpoints": False})
     specs = {r["run_id"]: tr.spec_from_row(r) for r in rows}
     targets = {r["run_id"]: r["target"] for r in rows}
-    result = tr.fit(spark, flower_examples(spark, root, specs, targets), specs, None, f"{out}/work")
+    result = tr.fit(spark, flower_examples(spark, root, specs, targets), specs, None, f"{out}/work",
+                    log_batches=False)
     metrics = _write_outputs(spark, out, result, specs, {r["run_id"]: r for r in rows})
     info = spark.createDataFrame([(r["run_id"], r["target"], float(r["lr"]), r["seed"]) for r in rows],
                                  "run_id string, target int, lr double, seed decimal(20,0)")
@@ -304,7 +305,7 @@ def evaluate_trial_settings(spark: SparkSession, root: str, trials: DataFrame, e
     rows = with_defaults(trials).collect()
     specs = trial_specs(rows, epochs, seed)
     result = tr.fit(spark, image_examples(spark, root, specs), specs, None, f"{out}/work",
-                    save={r: False for r in specs})
+                    save={r: False for r in specs}, log_batches=False)
     acc = {(r, s): (n, loss, a) for r, e, s, n, loss, a in result.metrics if e == epochs}
     data = [(t["trial_id"], *acc.get((f"trial-{t['trial_id']}", "val"), (0, None, None))) for t in rows]
     scores = spark.createDataFrame(data, "trial_id bigint, n bigint, loss double, accuracy double")
