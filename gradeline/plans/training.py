@@ -29,18 +29,23 @@ EVENTS_SCHEMA = ("run_id string, seq bigint, ts timestamp, kind string, epoch in
 def flower_examples(spark: SparkSession, root: str, specs: dict, targets: dict) -> DataFrame:
     """Valid flower rows for every run, split 80/20 by the run's seed, y = (label == target).
 
-    Rows are split before rows with a NaN measure are set aside: a NaN
-    cannot be trained on or scored, and would make every loss NaN.
+    The split depends only on the seed, so it is ranked once per distinct
+    seed (runs of a grid share few seeds) and checkpointed; runs then join
+    their seed's split. Rows are split before rows with a NaN measure are
+    set aside: a NaN cannot be trained on or scored, and would make every
+    loss NaN.
     """
     valid = _valid(spark, root)
+    seeds = sorted({str(s.seed) for s in specs.values()})
     cfg = spark.createDataFrame([(r, str(s.seed), int(targets[r])) for r, s in specs.items()],
                                 "run_id string, _seed string, _target int")
-    ex = valid.withColumn("run_id", F.explode(F.array(*[F.lit(r) for r in specs])))
-    ex = ex.join(F.broadcast(cfg), "run_id", "inner")
-    split = sm.train_val_split(ex, F.col("_seed"), 0.8, by=["run_id"])
+    by_seed = valid.withColumn("_seed", F.explode(F.array(*[F.lit(x) for x in seeds])))
+    split = sm.train_val_split(by_seed, F.col("_seed"), 0.8, by=["_seed"])
     finite = F.forall("features", lambda x: ~F.isnan(x))
-    return split.filter(finite).select("run_id", F.col("sample_id").alias("row_id"), "split", "features",
-                        (F.col("label") == F.col("_target")).cast("int").alias("y"))
+    split = split.filter(finite).select("_seed", "sample_id", "split", "features", "label").checkpoint(eager=True)
+    ex = split.join(F.broadcast(cfg), "_seed", "inner")
+    return ex.select("run_id", F.col("sample_id").alias("row_id"), "split", "features",
+                     (F.col("label") == F.col("_target")).cast("int").alias("y"))
 
 
 def image_examples(spark: SparkSession, root: str, specs: dict, image_root: str = IMAGE_ROOT) -> DataFrame:
@@ -73,7 +78,7 @@ def _write_outputs(spark, out: str, result, specs: dict, runs_by_id: dict) -> Da
                                         "value array<float>, m array<float>, v array<float>, step bigint")
         metas = spark.createDataFrame(meta, "run_id string, epoch int, seed decimal(20,0), lr double, model string, "
                                       "target int, saved_epoch int")
-        store.write_checkpoints(tensors, metas, f"{out}/checkpoints")
+        store.write_checkpoints(tensors, metas, f"{out}/checkpoints", replace=False)
     metrics = spark.createDataFrame(result.metrics, METRICS_SCHEMA)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     metrics.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/metrics")
