@@ -23,7 +23,7 @@ def split_losses(batches: DataFrame) -> DataFrame:
     """Per (run_id, epoch, split): unweighted and weighted means, rows and batches."""
     return batches.groupBy("run_id", "epoch", "split").agg(
         F.avg("loss").alias("loss"),
-        (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("weighted_loss"),
+        F.try_divide(F.sum(F.col("loss") * F.col("n")), F.sum("n")).alias("weighted_loss"),
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("batches"),
         F.sum("loss").alias("loss_sum"))
 
@@ -34,6 +34,12 @@ def epoch_loss(batch_losses: DataFrame) -> DataFrame:
     return s.select("run_id", "epoch", "loss", "batches")
 
 
+def weighted_epoch_loss(batch_losses: DataFrame) -> DataFrame:
+    """Training loss per run and epoch, with batches weighted alike and weighted by their rows."""
+    s = split_losses(distinct_batches(batch_losses.filter(F.col("split") == "train")))
+    return s.select("run_id", "epoch", "loss", "weighted_loss")
+
+
 def evaluation_loss(batch_losses: DataFrame) -> DataFrame:
     """Validation loss per run and epoch as batch mean, row mean and batch sum per row."""
     s = split_losses(distinct_batches(batch_losses).filter(F.col("split") == "val"))
@@ -179,3 +185,24 @@ def _cut_lineage(df: DataFrame, spark) -> DataFrame:
     from gradeline.session import checkpoint_root
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
+
+
+def plan_restarts(runs: DataFrame, events: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per unfinished run: how it ended, the epoch it reached, and the last saved epoch not beyond that.
+
+    ``saved`` holds (run_id, epoch) of restorable checkpoints. Events are
+    ordered by ``seq``, so repeated and late rows change nothing.
+    """
+    moved = F.col("kind").isin("epoch_done", "checkpoint_loaded") & F.col("epoch").isNotNull()
+    ended = F.col("kind").isin("error", "stopped")
+    state = events.groupBy("run_id").agg(
+        F.max_by(F.when(ended, F.col("kind")), F.when(ended, F.col("seq"))).alias("ended"),
+        F.coalesce(F.max_by(F.when(moved, F.col("epoch")), F.when(moved, F.col("seq"))), F.lit(0)).alias("reached"),
+        F.bool_or(F.col("kind") == "finished").alias("finished"))
+    state = runs.select("run_id", "epochs").join(state.filter(~F.col("finished")), "run_id")
+    usable = state.select("run_id", "reached").join(saved, "run_id").filter(F.col("epoch") <= F.col("reached"))
+    last = usable.groupBy("run_id").agg(F.max("epoch").alias("last"))
+    restart = F.coalesce(F.col("last"), F.lit(0))
+    return state.join(last, "run_id", "left").select(
+        "run_id", "ended", "reached", restart.alias("restart_epoch"), (F.col("reached") - restart).alias("epochs_lost"),
+        F.greatest(F.col("epochs") - restart, F.lit(0)).alias("epochs_left"))

@@ -183,8 +183,7 @@ def mlp_gradient(df: DataFrame, layers: list[Layer], output_relu: bool = True, f
                  label: str = "label") -> DataFrame:
     """Mean gradient of every weight and bias as (layer, kind, i, j, grad) rows."""
     sums = mlp_gradient_sums(df, layers, output_relu, features, label)
-    total = sums.filter((F.col("layer") == 0) & (F.col("kind") == "b")).agg(F.sum("n")).first()[0] or 0
-    cells = sums.select("layer", "kind", "i", F.posexplode("sums").alias("j", "s"))
-    g = cells.groupBy("layer", "kind", "i", "j").agg(F.sum("s").alias("s"))
+    cells = sums.select("layer", "kind", "i", "n", F.posexplode("sums").alias("j", "s"))
+    g = cells.groupBy("layer", "kind", "i", "j").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     return g.select("layer", "kind", "i", F.col("j").cast("int").alias("j"),
-                    (F.col("s") / F.lit(float(total) if total else float("nan"))).alias("grad"))
+                    (F.col("s") / F.col("n")).alias("grad"))

@@ -31,6 +31,8 @@ JOBS = {
     "evaluate_epochs": logistic.evaluate_epochs,
     "parameter_trace": logistic.parameter_trace,
     "epoch_loss": runs.epoch_loss,
+    "weighted_epoch_loss": runs.weighted_epoch_loss,
+    "plan_restarts": runs.plan_restarts,
     "evaluation_loss": runs.evaluation_loss,
     "train_val_loss_gap": runs.train_val_loss_gap,
     "batch_loss_quantiles": runs.batch_loss_quantiles,

@@ -73,6 +73,18 @@ def class_scatter(spark: SparkSession, root: str, target: int = 0) -> DataFrame:
         "sample_id", "class_name", "is_target", "x_name", "y_name", "x", "y")
 
 
+def ingest_flower_csv(spark: SparkSession, path: str, classes: DataFrame) -> DataFrame:
+    """Typed examples with labels from headerless CSV files below ``path``.
+
+    A line that doesn't hold four numbers and a text fails the job. Records
+    with an empty field are dropped; an unknown species has a null label.
+    """
+    from gradeline.sources.flowers import CSV_NAMES, read_labeled_csv
+    schema = ", ".join(f"{name} {'string' if name == 'species' else 'double'}" for name in CSV_NAMES)
+    rows = fl.drop_null_rows(read_labeled_csv(spark, path, schema=schema))
+    return fl.encode_labels(rows, fl.class_dictionary(classes, "flowers")).select(*CSV_NAMES, "label")
+
+
 def ingest_flower_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate raw rows: write clean examples and a quarantine table; return every row's status.
 

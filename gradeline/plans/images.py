@@ -40,9 +40,12 @@ def kept_images(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT) ->
     return p.filter(F.col("reason") == "ok")
 
 
-def labelled_examples(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT) -> DataFrame:
-    """(origin, split, label, pixels) of every usable image."""
-    return im.normalize_pixels(kept_images(spark, root, image_root), keep=["origin", "split", "label"])
+def labelled_examples(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT,
+                      split: str | None = None) -> DataFrame:
+    """(origin, split, label, pixels) of every usable image; only those of ``split``, if given, are decoded."""
+    kept = kept_images(spark, root, image_root)
+    kept = kept if split is None else kept.filter(F.col("split") == split)
+    return im.normalize_pixels(kept, keep=["origin", "split", "label"])
 
 
 def ingest_image_folder(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT,

@@ -7,7 +7,6 @@ at its latest saved epoch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradeline.operators import evaluation as ev
 from gradeline.operators import models as md
@@ -32,7 +31,7 @@ def scored_images(spark: SparkSession, root: str, split: str = "test", run_id=No
                   image_root: str = IMAGE_ROOT) -> DataFrame:
     """Examples of a split with the network's ``outputs``."""
     layers, relu = _model(spark, root, run_id, epoch)
-    ex = labelled_examples(spark, root, image_root).filter(F.col("split") == split)
+    ex = labelled_examples(spark, root, image_root, split)
     return sc.score_mlp(ex, layers, relu, keep=["origin", "label"])
 
 
@@ -62,5 +61,5 @@ def mlp_gradient(spark: SparkSession, root: str, run_id=None, epoch=None,
                  image_root: str = IMAGE_ROOT) -> DataFrame:
     """Mean softmax cross-entropy gradient of every parameter over the training images."""
     layers, relu = _model(spark, root, run_id, epoch)
-    ex = labelled_examples(spark, root, image_root).filter(F.col("split") == "train")
+    ex = labelled_examples(spark, root, image_root, "train")
     return sc.mlp_gradient(ex, layers, relu)

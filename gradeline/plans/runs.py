@@ -62,6 +62,17 @@ def write_run_metrics(spark: SparkSession, root: str, out: str | None = None) ->
     from gradeline.session import scratch_path
     out = out or scratch_path(spark, "run-metrics")
     metrics = rn.run_metrics(read_table(spark, root, "batch_losses"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    metrics.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(out)
+    metrics.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(out)
     return spark.read.parquet(out).select("run_id", "epoch", "split", "metric", "value")
+
+
+def weighted_epoch_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Training loss per run and epoch: the plain mean of batch losses and the mean over rows."""
+    return rn.weighted_epoch_loss(read_table(spark, root, "batch_losses"))
+
+
+def plan_restarts(spark: SparkSession, root: str) -> DataFrame:
+    """Where each unfinished run can be taken up again, and what that costs in epochs."""
+    from gradeline.operators.checkpoints import restorable_epochs
+    saved = restorable_epochs(read_table(spark, root, "checkpoint_meta"), read_table(spark, root, "checkpoint_tensors"))
+    return rn.plan_restarts(read_table(spark, root, "training_runs"), read_table(spark, root, "run_events"), saved)

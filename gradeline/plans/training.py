@@ -22,6 +22,8 @@ from gradeline.sources import checkpoints as store
 from gradeline.sources.tables import read_table
 
 METRICS_SCHEMA = "run_id string, epoch int, split string, n bigint, loss double, accuracy double"
+# How long one call trains an image run before it stops at an epoch's end, to be resumed later.
+CALL_SECONDS = 60.0
 EVENTS_SCHEMA = ("run_id string, seq bigint, ts timestamp, kind string, epoch int, current_batch bigint, "
                  "total_batches bigint, loss double, path string, message string")
 
@@ -75,13 +77,12 @@ def _write_outputs(spark, out: str, result, specs: dict, runs_by_id: dict) -> Da
             run = runs_by_id[r]
             meta.append((r, e, run["seed"], float(run["lr"]), run["model"], run["target"], e))
         tensors = spark.createDataFrame(rows, "run_id string, epoch int, layer int, kind string, i int, "
-                                        "value array<float>, m array<float>, v array<float>, step bigint")
+                                        "value array<double>, m array<double>, v array<double>, step bigint")
         metas = spark.createDataFrame(meta, "run_id string, epoch int, seed decimal(20,0), lr double, model string, "
                                       "target int, saved_epoch int")
         store.write_checkpoints(tensors, metas, f"{out}/checkpoints", replace=False)
     metrics = spark.createDataFrame(result.metrics, METRICS_SCHEMA)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    metrics.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/metrics")
+    metrics.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/metrics")
     if result.confusion:
         spark.createDataFrame(result.confusion, "run_id string, epoch int, label int, prediction int, n bigint") \
             .write.mode("overwrite").parquet(f"{out}/confusion")
@@ -90,41 +91,36 @@ def _write_outputs(spark, out: str, result, specs: dict, runs_by_id: dict) -> Da
 
 
 def _write_events(spark, out, result, specs):
-    """A run-event log in the stream's shape: started, epoch_done per epoch, checkpoints, finished."""
-    import datetime as dt
-    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    ev = []
-    saved = {}
-    for r, e, *_ in result.saved:
-        saved.setdefault(r, set()).add(e)
-    train_loss = result.epoch_loss
+    """A run-event log in the stream's shape: started, epoch_done per epoch, checkpoints, finished or stopped.
+
+    Times are those at which the training task ended each epoch. A run that
+    has not reached its planned epochs is ``stopped``.
+    """
+    saved = {(r, e) for r, e, *_ in result.saved}
+    rows = []
     for r, s in specs.items():
-        seq = 0
-        ev.append((r, seq, t0, "started", 0, 0, 0, None, None, None))
-        for e in range(1, result.epochs.get(r, 0) + 1):
-            seq += 1
-            ev.append((r, seq, t0 + dt.timedelta(seconds=seq), "epoch_done", e, None, None,
-                       train_loss.get((r, e)), None, None))
-            if e in saved.get(r, ()):
-                seq += 1
-                ev.append((r, seq, t0 + dt.timedelta(seconds=seq), "checkpoint_saved", e, None, None, None,
-                           f"checkpoints/tensors/run_id={r}/epoch={e}", None))
-        seq += 1
-        ev.append((r, seq, t0 + dt.timedelta(seconds=seq), "finished", result.epochs.get(r, 0), None, None,
-                   None, None, None))
-    spark.createDataFrame(ev, EVENTS_SCHEMA).write.mode("overwrite").parquet(f"{out}/run_events")
-
-
-def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str, epoch_cap: int | None = None,
+        epochs = sorted(e for x, e in result.ended if x == r)
+        if not epochs:
+            continue
+        at = [result.ended[(r, e)] for e in epochs]
+        log = [(at[0], "started", epochs[0] - 1, None, None)]
+        for e, t in zip(epochs, at):
+            log.append((t, "epoch_done", e, result.epoch_loss.get((r, e)), None))
+            if (r, e) in saved:
+                log.append((t, "checkpoint_saved", e, None, f"checkpoints/tensors/run_id={r}/epoch={e}"))
+        log.append((at[-1], "finished" if epochs[-1] >= s.epochs else "stopped", epochs[-1], None, None))
+        rows.extend((r, seq, t, kind, e, None, None, loss, path, None) for seq, (t, kind, e, loss, path) in enumerate(log))
+    stamped = spark.createDataFrame(rows, EVENTS_SCHEMA.replace("ts timestamp", "ts double"))
+    stamped.withColumn("ts", F.timestamp_seconds("ts")).write.mode("overwrite").parquet(f"{out}/run_events")
+
+
+def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str, seconds: float | None = None,
                save_all: bool = False, log_batches: bool = False):
     """Train the given ``training_runs`` rows from their seeded initial weights."""
     specs = {r["run_id"]: tr.spec_from_row(r) for r in runs}
-    if epoch_cap:
-        for s in specs.values():
-            s.epochs = min(s.epochs, epoch_cap)
     examples = examples_fn(specs)
     save = {r["run_id"]: (lambda e: True) if save_all else _save_rule(r) for r in runs}
-    result = tr.fit(spark, examples, specs, None, f"{out}/work", save=save, log_batches=log_batches)
+    result = tr.fit(spark, examples, specs, None, f"{out}/work", save=save, log_batches=log_batches, seconds=seconds)
     return result, specs
 
 
@@ -143,16 +139,17 @@ def train_flower_classifier(spark: SparkSession, root: str, out: str | None = No
 
 
 def train_image_classifier(spark: SparkSession, root: str, out: str | None = None,
-                           epoch_cap: int | None = 20) -> DataFrame:
+                           seconds: float | None = CALL_SECONDS) -> DataFrame:
     """Train every mlp run on the image examples; return n, loss and accuracy per evaluated epoch and split.
 
-    Runs whose plan exceeds ``epoch_cap`` epochs are trained for ``epoch_cap``
-    (the table holds a never-ending run planned for 100,000 epochs).
+    A run that is still short of its planned epochs after ``seconds`` stops
+    at the end of an epoch with a checkpoint and a ``stopped`` event;
+    :func:`resume_training` continues it from there. None trains to the plan.
     Confusion counts per evaluated epoch are written beside the metrics.
     """
     out = out or scratch_path(spark, "image-training")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp").collect()
-    result, specs = train_runs(spark, root, runs, lambda sp: image_examples(spark, root, sp), out, epoch_cap)
+    result, specs = train_runs(spark, root, runs, lambda sp: image_examples(spark, root, sp), out, seconds)
     metrics = _write_outputs(spark, out, result, specs, {r["run_id"]: r for r in runs})
     return metrics.select("run_id", "epoch", F.when(F.col("split") == "val", "test").otherwise("train").alias("split"),
                           "n", "loss", "accuracy")
@@ -176,13 +173,13 @@ def fit_logistic(spark: SparkSession, root: str, run_id: str | None = None, out:
 
 
 def fit_mlp(spark: SparkSession, root: str, run_id: str | None = None, out: str | None = None,
-            epoch_cap: int | None = 20) -> DataFrame:
+            seconds: float | None = CALL_SECONDS) -> DataFrame:
     """Train one multilayer run on images, evaluated every second epoch (the run's interval)."""
     out = out or scratch_path(spark, "fit-mlp")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp")
     run = runs.orderBy(F.col("epochs"), F.col("run_id")).first() if run_id is None else \
         runs.filter(F.col("run_id") == run_id).first()
-    result, specs = train_runs(spark, root, [run], lambda sp: image_examples(spark, root, sp), out, epoch_cap,
+    result, specs = train_runs(spark, root, [run], lambda sp: image_examples(spark, root, sp), out, seconds,
                                save_all=True, log_batches=True)
     return _fit_table(spark, out, result, specs, run)
 
@@ -232,7 +229,8 @@ def fit_run_grid(spark: SparkSession, root: str, epochs: int = 12, out: str | No
 
 def resume_training(spark: SparkSession, root: str, run_id: str | None = None, epoch: int | None = None,
                     target_epochs: int | None = None, lr: float | None = None,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, saved: str | None = None,
+                    seconds: float | None = CALL_SECONDS) -> DataFrame:
     """Continue a run from a saved checkpoint's weights and Adam state up to ``target_epochs``.
 
     Without a run, the smallest run_id whose latest restorable epoch is short
@@ -240,14 +238,21 @@ def resume_training(spark: SparkSession, root: str, run_id: str | None = None, e
     run's forks a new run id (``<run>-lr<lr>``) whose parent is the old run.
     Mini-batch order depends on (seed, epoch), so a resumed run takes the
     same steps an unbroken one would.
+
+    ``saved`` names the output folder of an earlier training job; its
+    checkpoints are then read instead of the checkpoint tables. An image run
+    still short of its target after ``seconds`` stops again at an epoch's end.
     """
     from gradeline.operators import checkpoints as ck
     from gradeline.plans.checkpoints import restore_checkpoint
 
     out = out or scratch_path(spark, "resume")
     runs = read_table(spark, root, "training_runs")
-    latest = ck.latest_checkpoint_per_run(read_table(spark, root, "checkpoint_meta"),
-                                          read_table(spark, root, "checkpoint_tensors"))
+    if saved:
+        latest = store.read_meta(spark, f"{saved}/checkpoints").groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    else:
+        latest = ck.latest_checkpoint_per_run(read_table(spark, root, "checkpoint_meta"),
+                                              read_table(spark, root, "checkpoint_tensors"))
     if run_id is None:
         cand = latest.join(runs.select("run_id", "epochs"), "run_id").filter(F.col("epoch") < F.col("epochs"))
         pick = cand.orderBy("run_id").first() or latest.orderBy("run_id").first()
@@ -260,11 +265,10 @@ def resume_training(spark: SparkSession, root: str, run_id: str | None = None, e
             raise FileNotFoundError(f"no restorable checkpoint of {run_id}")
         epoch = int(row["epoch"])
     run = runs.filter(F.col("run_id") == run_id).first().asDict()
-    params = restore_checkpoint(spark, root, run_id, epoch)
+    params = (ck.expand_params(store.read_checkpoint(spark, f"{saved}/checkpoints", run_id, epoch)) if saved
+              else restore_checkpoint(spark, root, run_id, epoch))
     spec = tr.spec_from_row(run)
     target = target_epochs or (run["epochs"] if run["epochs"] > epoch else epoch + 2)
-    if spec.model != "logistic":
-        target = min(target, epoch + 20)
     new_id = run_id
     if lr is not None and float(lr) != float(run["lr"]):
         new_id = f"{run_id}-lr{lr}"
@@ -279,7 +283,7 @@ def resume_training(spark: SparkSession, root: str, run_id: str | None = None, e
         examples = image_examples(spark, root, specs)
     run.update(run_id=new_id, lr=spec.lr, epochs=target, parent_run_id=run_id)
     result = tr.fit(spark, examples, specs, {new_id: state}, f"{out}/work", start_epoch=epoch,
-                    save={new_id: _save_rule(run)})
+                    save={new_id: _save_rule(run)}, seconds=seconds)
     metrics = _write_outputs(spark, out, result, specs, {new_id: run})
     return metrics.select("run_id", F.lit(run_id).alias("parent_run_id"), F.lit(epoch).alias("resumed_from"),
                           "epoch", "split", "n", "loss", "accuracy")

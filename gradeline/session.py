@@ -11,7 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "gradeline") -> SparkSession:
+                  app_name: str = "gradeline", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC time.
 
     On a cluster pass no master and let spark-submit decide; the shuffle
@@ -29,6 +29,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if master and master.startswith("local"):
         builder = builder.config("spark.driver.memory", "8g")
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

@@ -70,14 +70,19 @@ def _filesystem(path: str):
 
 
 def latest_version(table: str) -> int | None:
-    """Highest ``version=N`` folder of a versioned table, or None when there is none."""
+    """Highest committed ``version=N`` folder of a versioned table, or None when there is none.
+
+    A write that was broken off leaves a folder without Spark's success
+    marker; it is passed over and replaced when the batch runs again.
+    """
     fs, base = _filesystem(table)
     try:
         infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
     except FileNotFoundError:
         return None
     versions = [int(i.base_name.split("=", 1)[1]) for i in infos
-                if i.type == pafs.FileType.Directory and i.base_name.startswith("version=")]
+                if i.type == pafs.FileType.Directory and i.base_name.startswith("version=")
+                and fs.get_file_info(f"{i.path}/_SUCCESS").type == pafs.FileType.File]
     return max(versions) if versions else None
 
 

@@ -22,9 +22,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8, app_name="gradeline-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gradeline-test-ckpt-"))
+    s = build_session("local[4]", shuffle_partitions=8, app_name="gradeline-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="gradeline-test-ckpt-"))
     yield s
     s.stop()
 
