@@ -90,7 +90,7 @@ class _Shard:
         return self.files
 
 
-def _bounds(sizes: DataFrame, total: int, shards: int) -> np.ndarray:
+def _bounds(sizes: DataFrame, shards: int) -> np.ndarray:
     """Keys at which shards begin, about equal in bytes, from a hash-chosen sample of (key, bytes)."""
     rows = sizes.count()
     every = max(1, rows // (shards * _SAMPLED_PER_SHARD))
@@ -114,7 +114,8 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
                         F.sha1(body).alias("digest"))
     sizes = stored(rows.select("key", "digest", F.length("payload").alias("n_bytes")), "payloads")
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
-    bounds = _bounds(sizes, total, min(max(1, math.ceil(total / shard_bytes)), MOST_SHARDS))
+    shards = min(max(1, math.ceil(total / shard_bytes)), MOST_SHARDS)
+    bounds = _bounds(sizes, shards)
     firsts = (sizes.where(F.col("n_bytes") >= least_bytes).groupBy("digest")
               .agg(F.min("key").alias("original"), F.max("key").alias("last")).where("original < last"))
 
@@ -203,4 +204,4 @@ def read_warc(spark: SparkSession, folder: str, manifest: DataFrame, payload: bo
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = ", ".join(f"{f.name} {({'int64': 'bigint', 'binary': 'binary'}).get(str(f.type), 'string')}" for f in schema)
-    return manifest.select("name").repartition("name").mapInArrow(read, columns)
+    return manifest.select("name").repartition(max(1, manifest.count()), "name").mapInArrow(read, columns)
