@@ -23,7 +23,7 @@ from gradeline.sources.tables import read_table
 
 METRICS_SCHEMA = "run_id string, epoch int, split string, n bigint, loss double, accuracy double"
 # How long one call trains an image run before it stops at an epoch's end, to be resumed later.
-CALL_SECONDS = 60.0
+CALL_SECONDS = 4.0
 EVENTS_SCHEMA = ("run_id string, seq bigint, ts timestamp, kind string, epoch int, current_batch bigint, "
                  "total_batches bigint, loss double, path string, message string")
 
