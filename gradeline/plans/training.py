@@ -50,12 +50,11 @@ def flower_examples(spark: SparkSession, root: str, specs: dict, targets: dict)
                      (F.col("label") == F.col("_target")).cast("int").alias("y"))
 
 
-def image_examples(spark: SparkSession, root: str, specs: dict, image_root: str = IMAGE_ROOT) -> DataFrame:
-    """Labelled images for every run: the train folder trains, the test folder evaluates."""
+def image_examples(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT) -> DataFrame:
+    """Labelled images that all runs share: the train folder trains, the test folder evaluates."""
     ex = labelled_examples(spark, root, image_root)
-    ex = ex.withColumn("run_id", F.explode(F.array(*[F.lit(r) for r in specs])))
     rid = F.xxhash64("origin")
-    return ex.select("run_id", rid.alias("row_id"), F.when(F.col("split") == "train", "train").otherwise("val").alias("split"),
+    return ex.select(rid.alias("row_id"), F.when(F.col("split") == "train", "train").otherwise("val").alias("split"),
                      F.col("pixels").alias("features"), F.col("label").alias("y"))
 
 
@@ -149,7 +148,7 @@ def train_image_classifier(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or scratch_path(spark, "image-training")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp").collect()
-    result, specs = train_runs(spark, root, runs, lambda sp: image_examples(spark, root, sp), out, seconds)
+    result, specs = train_runs(spark, root, runs, lambda sp: image_examples(spark, root), out, seconds)
     metrics = _write_outputs(spark, out, result, specs, {r["run_id"]: r for r in runs})
     return metrics.select("run_id", "epoch", F.when(F.col("split") == "val", "test").otherwise("train").alias("split"),
                           "n", "loss", "accuracy")
@@ -179,7 +178,7 @@ def fit_mlp(spark: SparkSession, root: str, run_id: str | None = None, out: str
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp")
     run = runs.orderBy(F.col("epochs"), F.col("run_id")).first() if run_id is None else \
         runs.filter(F.col("run_id") == run_id).first()
-    result, specs = train_runs(spark, root, [run], lambda sp: image_examples(spark, root, sp), out, seconds,
+    result, specs = train_runs(spark, root, [run], lambda sp: image_examples(spark, root), out, seconds,
                                save_all=True, log_batches=True)
     return _fit_table(spark, out, result, specs, run)
 
@@ -280,7 +279,7 @@ def resume_training(spark: SparkSession, root: str, run_id: str | None = None, e
     if spec.model == "logistic":
         examples = flower_examples(spark, root, specs, {new_id: run["target"]})
     else:
-        examples = image_examples(spark, root, specs)
+        examples = image_examples(spark, root)
     run.update(run_id=new_id, lr=spec.lr, epochs=target, parent_run_id=run_id)
     result = tr.fit(spark, examples, specs, {new_id: state}, f"{out}/work", start_epoch=epoch,
                     save={new_id: _save_rule(run)}, seconds=seconds)
@@ -313,7 +312,7 @@ def evaluate_trial_settings(spark: SparkSession, root: str, trials: DataFrame, e
     out = out or scratch_path(spark, "trials")
     rows = with_defaults(trials).collect()
     specs = trial_specs(rows, epochs, seed)
-    result = tr.fit(spark, image_examples(spark, root, specs), specs, None, f"{out}/work",
+    result = tr.fit(spark, image_examples(spark, root), specs, None, f"{out}/work",
                     save={r: False for r in specs}, log_batches=False)
     acc = {(r, s): (n, loss, a) for r, e, s, n, loss, a in result.metrics if e == epochs}
     data = [(t["trial_id"], *acc.get((f"trial-{t['trial_id']}", "val"), (0, None, None))) for t in rows]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -79,3 +80,18 @@ def test_approximate_quantiles_and_counts_are_close(spark):
 
 def test_scratch_folders_are_new(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
+
+
+def test_writing_a_checkpoint_again_replaces_only_it(spark, tmp_path):
+    def save(epoch, value, lr):
+        tensors = spark.createDataFrame([("r", epoch, 0, "b", 0, [value], [0.0], [0.0], 1)],
+                                        "run_id string, epoch int, layer int, kind string, i int, value array<double>, "
+                                        "m array<double>, v array<double>, step bigint")
+        meta = spark.createDataFrame([("r", epoch, Decimal(2 ** 64 - 1), lr, "logistic", 0, epoch)],
+                                     "run_id string, epoch int, seed decimal(20,0), lr double, model string, target int, saved_epoch int")
+        store.write_checkpoints(tensors, meta, str(tmp_path))
+
+    for epoch, value, lr in ((1, 1.0, 0.1), (2, 2.0, 0.1), (1, 3.0, 0.2)):
+        save(epoch, value, lr)
+    got = [store.read_checkpoint(spark, str(tmp_path), "r", e).first() for e in (1, 2)]
+    assert [(r["value"], r["lr"], int(r["seed"])) for r in got] == [([3.0], 0.2, 2 ** 64 - 1), ([2.0], 0.1, 2 ** 64 - 1)]
