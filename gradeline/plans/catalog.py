@@ -33,6 +33,9 @@ JOBS = {
     "epoch_loss": runs.epoch_loss,
     "weighted_epoch_loss": runs.weighted_epoch_loss,
     "plan_restarts": runs.plan_restarts,
+    "predict_species": flowers.predict_species,
+    "train_synchronous": training.train_synchronous,
+    "evaluate_image_checkpoints": mlp.evaluate_image_checkpoints,
     "evaluation_loss": runs.evaluation_loss,
     "train_val_loss_gap": runs.train_val_loss_gap,
     "batch_loss_quantiles": runs.batch_loss_quantiles,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.operators import flowers as fl
+from gradeline.operators import newton as nt
 from gradeline.sources.tables import read_table
 
 
@@ -105,3 +106,18 @@ def ingest_flower_samples(spark: SparkSession, root: str, out: str | None = None
     status.filter(F.col("status") != "ok").withColumnRenamed("status", "reason").drop("label") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     return status
+
+
+def predict_species(spark: SparkSession, root: str) -> DataFrame:
+    """Most likely species of every flower whose four measures are known, labelled or not."""
+    samples, names = read_table(spark, root, "flower_samples"), read_table(spark, root, "class_names")
+    classes = fl.class_dictionary(names, "flowers")
+    finite = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
+    width = len(fl.MEASURES)
+    known = fl.valid_flowers(samples, names).filter(finite).select("features", "label").persist()
+    units = nt.fit_one_vs_rest(known, fl.class_labels(classes), width)
+    known.unpersist()
+    rows = fl.encode_labels(fl.assemble_features(samples).filter(finite), classes)
+    named = classes.select(F.col("label").alias("prediction"), "class_name")
+    return nt.most_likely_class(rows, units, width).join(F.broadcast(named), "prediction").select(
+        "sample_id", "species", "label", "prediction", "class_name", "p")

@@ -7,14 +7,20 @@ at its latest saved epoch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeline.operators import evaluation as ev
 from gradeline.operators import models as md
+from gradeline.operators import saved_models as sv
 from gradeline.operators import scoring as sc
 from gradeline.operators.flowers import class_dictionary, class_labels
 from gradeline.plans.images import IMAGE_ROOT, labelled_examples
+from gradeline.session import scratch_path
 from gradeline.sources.tables import read_table
 
+# Values of one image: 32 x 32 pixels in three colours.
+IMAGE_VALUES = 3072
+
 
 def _model(spark, root, run_id, epoch):
     tensors = read_table(spark, root, "checkpoint_tensors")
@@ -63,3 +69,27 @@ def mlp_gradient(spark: SparkSession, root: str, run_id=None, epoch=None,
     layers, relu = _model(spark, root, run_id, epoch)
     ex = labelled_examples(spark, root, image_root, "train")
     return sc.mlp_gradient(ex, layers, relu)
+
+
+def evaluate_image_checkpoints(spark: SparkSession, root: str, out: str | None = None,
+                               image_root: str = IMAGE_ROOT) -> DataFrame:
+    """Examples, mean loss and accuracy of every saved image model on training and test images.
+
+    Confusion counts per run, epoch and split are written below ``out``, empty
+    cells included. Checkpoints that lack a weight or bias row are left out.
+    """
+    out = out or scratch_path(spark, "image-checkpoints")
+    tensors = read_table(spark, root, "checkpoint_tensors")
+    runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp")
+    labels = class_labels(class_dictionary(read_table(spark, root, "class_names"), "images"))
+    models = sv.complete_models(tensors, runs, IMAGE_VALUES).checkpoint()
+    counts = sv.confusion_of_models(labelled_examples(spark, root, image_root), tensors, models)
+    cells = F.array(*[F.struct(F.lit(s).alias("split"), F.lit(a).alias("label"), F.lit(b).alias("prediction"))
+                      for s in ("train", "test") for a in labels for b in labels])
+    key = ["run_id", "epoch", "split", "label", "prediction"]
+    models.select("run_id", "epoch", F.inline(cells)).join(counts, key, "left").select(
+        *key, F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("loss", F.lit(0.0)).alias("loss")).write.parquet(f"{out}/confusion")
+    right = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+    return spark.read.parquet(f"{out}/confusion").groupBy("run_id", "epoch", "split").agg(
+        F.sum("n").alias("n"), F.try_divide(F.sum("loss"), F.sum("n")).alias("loss"),
+        F.try_divide(right * F.lit(100.0), F.sum("n")).alias("accuracy"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.operators import sampling as sm
+from gradeline.operators import synchronous as sync
 from gradeline.operators import training as tr
 from gradeline.operators.checkpoints import on_cadence
 from gradeline.plans.flowers import _valid
@@ -137,6 +138,15 @@ def train_flower_classifier(spark: SparkSession, root: str, out: str | None = No
     return metrics.select("run_id", "epoch", "split", "loss", "accuracy")
 
 
+def train_synchronous(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters and losses after every epoch of each synchronous logistic run, one step per global batch."""
+    runs = read_table(spark, root, "training_runs").filter("model = 'logistic' and mode = 'sync'").collect()
+    if not runs:
+        return spark.createDataFrame([], sync.SCHEMA)
+    specs = {r["run_id"]: tr.spec_from_row(r) for r in runs}
+    return sync.train_synchronous(flower_examples(spark, root, specs, {r["run_id"]: r["target"] for r in runs}), specs)
+
+
 def train_image_classifier(spark: SparkSession, root: str, out: str | None = None,
                            seconds: float | None = CALL_SECONDS) -> DataFrame:
     """Train every mlp run on the image examples; return n, loss and accuracy per evaluated epoch and split.
