@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gradeline.functions.hashing import hash_key
-from gradeline.operators import newton, saved_models, synchronous
+from gradeline.operators import newton, saved_models, search, synchronous
 from gradeline.plans import flowers, mlp, sampling, training
 from gradeline.sources.tables import read_table
 
@@ -96,3 +96,18 @@ def test_a_model_without_its_bias_is_left_out(spark):
     rows = [("r", e, 0, kind, i, [0.5, 0.5]) for e in (1, 2) for kind, i in (("w", 0), ("w", 1), ("b", 0)) if (e, kind) != (2, "b")]
     tensors = spark.createDataFrame(rows, "run_id string, epoch int, layer int, kind string, i int, value array<double>")
     assert [r.epoch for r in saved_models.complete_models(tensors, runs, 2).collect()] == [1]
+
+
+def test_a_callers_evaluator_sees_every_trial_and_all_rows(spark):
+    trials = read_table(spark, data_dir("sf0.001"), "search_trials")
+    # made-up examples: ten rows that train and three that validate
+    rows = spark.createDataFrame([(k, "train" if k < 10 else "val", [float(k)], k % 2) for k in range(13)],
+                                 "row_id bigint, split string, features array<double>, y int")
+
+    def evaluator(settings, train, val):
+        assert train[0][:, 0].tolist() == list(range(10)) and val[1].tolist() == [0, 1, 0]
+        return None if settings["kernel_size"] == 3 else float(settings["kernel_size"])
+
+    got = search.score_trials(trials, rows, evaluator).collect()
+    assert sorted(r.trial_id for r in got) == sorted(r.trial_id for r in trials.collect())
+    assert all(r.accuracy == (None if r.kernel_size == 3 else r.kernel_size) and r.layers for r in got)
