@@ -1,15 +1,17 @@
 """Substring deduplication by sliding spans of sentences.
 
-Every run of three consecutive sentences is hashed. Runs that occur more than
-once anywhere keep their first occurrence, in order of document key and then
-place in the text. Every sentence inside a later occurrence is removed.
+Every run of three consecutive sentences is hashed, and every run of two long
+ones. Runs that occur more than once anywhere keep their first occurrence, in
+order of document key and then place in the text. Every sentence inside a later
+occurrence is removed.
 
 Sentences end at a full stop, exclamation or question mark before white space,
-or at a line break. They are compared by their words, without case and ASCII
-punctuation. Runs of fewer than eight words say too little and are not compared.
+also with quotes, brackets or other marks in between, or at a line break. They
+are compared by their words, without case and ASCII punctuation. Three sentences
+of under eight words, or two of under sixteen, say too little to be compared.
 
-A null text stays null. Texts of under three sentences stay as they are. Rows
-that share a key count as one document: their first occurrences all stay.
+A null text stays null. Texts of one sentence stay as they are. Rows that share
+a key count as one document: their first occurrences all stay.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from gradeline.llm.storage import lookup, stored
 from gradeline.llm.text import PLAIN_WORDS, Words, powers, raw_text, runs, slices, split_words
 
-RUN = 3
-LEAST_WORDS = 8
+#: Sentences of a run, and how many words such a run needs to be compared.
+RUNS = ((2, 16), (3, 8))
 
 _END = np.isin(np.arange(256), list(b".!?"))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -41,17 +43,23 @@ class Sentences:
     n_words: np.ndarray
 
 
+def _ended(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether a sentence ends in each gap between two words: at a line break, or a mark with white space after it."""
+    lines, marks, spaces = (np.flatnonzero(x) for x in (data == 10, _END[data], _SPACE[data]))
+    broken = np.searchsorted(lines, begin) < np.searchsorted(lines, end)
+    first_mark = np.append(marks, len(data))[np.searchsorted(marks, begin)]
+    last_space = np.append(spaces, -1)[np.searchsorted(spaces, end) - 1]
+    return broken | (first_mark < last_space)
+
+
 def split_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
     """Find the sentences of each text and hash their words."""
     words = split_words(data, offsets, PLAIN_WORDS)
     count = len(words.hashes)
     if not count:
         return Sentences(words, np.zeros(0, np.int64))
-    ends = data == 10
-    ends[:-1] |= _END[data[:-1]] & _SPACE[data[1:]]
-    place = np.cumsum(ends)[words.starts]
     opens = np.ones(count, dtype=bool)
-    opens[1:] = place[1:] != place[:-1]
+    opens[1:] = _ended(data, words.ends[:-1], words.starts[1:])
     opens[words.first[words.first < count]] = True
     begin = np.flatnonzero(opens)
     n_words = np.diff(np.append(begin, count))
@@ -64,35 +72,37 @@ def split_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
 def _sentence_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         found = split_sentences(*raw_text(part.column("text")))
-        hashes, at = runs(found.items, RUN)
         total = np.concatenate([[0], np.cumsum(found.n_words)])
-        enough = total[at + RUN] - total[at] >= LEAST_WORDS
-        hashes, at = hashes[enough], at[enough]
-        owner = found.items.owner()[at]
-        yield pa.record_batch({
-            "run": hashes.view(np.int64), "key": part.column("key").take(pa.array(owner)),
-            "first": pa.array(at - found.items.first[owner], pa.int32())})
+        for size, least_words in RUNS:
+            hashes, at = runs(found.items, size)
+            enough = total[at + size] - total[at] >= least_words
+            hashes, at = hashes[enough], at[enough]
+            owner = found.items.owner()[at]
+            yield pa.record_batch({
+                "run": hashes.view(np.int64), "key": part.column("key").take(pa.array(owner)),
+                "first": pa.array(at - found.items.first[owner], pa.int32()),
+                "size": pa.array(np.full(len(at), size), pa.int32())})
 
 
 def repeated_runs(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Runs that are not the first of their kind: ``key`` and index of the first sentence."""
+    """Runs that are not the first of their kind: ``key``, index of the first sentence and number of sentences."""
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-    found = stored(texts.mapInArrow(_sentence_runs, f"run bigint, key {kind}, first int"), "sentence-runs")
+    found = stored(texts.mapInArrow(_sentence_runs, f"run bigint, key {kind}, first int, size int"), "sentence-runs")
     place = F.struct("key", "first")
     firsts = (found.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
               .where("kept < last").select("run", "kept"))
-    return found.join(lookup(stored(firsts, "first-runs")), "run").where(place > F.col("kept")).select("key", "first")
+    return found.join(lookup(stored(firsts, "first-runs")), "run").where(place > F.col("kept")).select("key", "first", "size")
 
 
-def _cut(column: pa.Array, firsts: pa.Array) -> pa.Array:
+def _cut(column: pa.Array, repeated: pa.Array) -> pa.Array:
     rows = []
-    for value, first in zip(column, firsts, strict=True):
+    for value, spans in zip(column, repeated, strict=True):
         raw = value.as_py() or b""
         found = split_sentences(*raw_text(pa.array([raw], pa.binary())))
         gone = np.zeros(len(found.n_words), dtype=bool)
-        for k in range(RUN):
-            gone[np.array(first.as_py() or [], dtype=np.int64) + k] = True
+        for span in spans.as_py() or []:
+            gone[span["first"]:span["first"] + span["size"]] = True
         starts = np.append(found.items.starts, len(raw))
         kept = [raw[:starts[0]], *(raw[starts[k]:starts[k + 1]] for k in np.flatnonzero(~gone))]
         rows.append({"text": b"".join(kept).decode("utf-8", "replace"), "n_removed": int(gone.sum())})
@@ -101,11 +111,12 @@ def _cut(column: pa.Array, firsts: pa.Array) -> pa.Array:
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, the text without repeated passages, and how many sentences were removed."""
-    removed = repeated_runs(docs, key, text).groupBy("key").agg(F.collect_set("first").alias("firsts"))
+    removed = repeated_runs(docs, key, text).groupBy("key").agg(
+        F.collect_set(F.struct("first", "size")).alias("repeated"))
     rows = (docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
             .join(removed, F.col("doc_id") == F.col("key"), "left").drop("key"))
-    hit = F.col("firsts").isNotNull()
+    hit = F.col("repeated").isNotNull()
     remove = F.arrow_udf(_cut, "struct<text:string,n_removed:bigint>")
-    cut = rows.withColumn("cut", remove(F.when(hit, F.col("text").cast("binary")), F.col("firsts")))
+    cut = rows.withColumn("cut", remove(F.when(hit, F.col("text").cast("binary")), F.col("repeated")))
     return cut.select("doc_id", F.when(hit, F.col("cut.text")).otherwise(F.col("text")).alias("text"),
                       F.when(hit, F.col("cut.n_removed")).otherwise(0).alias("n_removed"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from gradeline.llm import leaks, near_duplicates, passages
 from gradeline.llm.components import components
+from gradeline.llm.text import raw_text
 
 
 def _text(seed: int, n: int) -> list[str]:
@@ -115,8 +116,24 @@ def test_later_copies_of_a_passage_are_removed(spark):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_sentences_end_before_closing_marks_and_not_inside_names():
+    texts = ['He said "go." Then (so it was.) She left!\' "Why?" v1.2 is out', "one\ntwo", None, "a.b c. d", "x. ... y", "end."]
+    found = passages.split_sentences(*raw_text(pa.array(texts)))
+    assert list(np.diff(found.items.first)) == [5, 2, 0, 2, 2, 1]
+    assert list(found.n_words) == [3, 4, 2, 1, 4, 1, 1, 3, 1, 1, 1, 1]
+
+
+def test_two_long_sentences_are_a_passage_and_two_short_ones_are_not(spark):
+    long, short = [" ".join(_text(40 + i, 12)) + ".\"" for i in range(2)], [" ".join(_text(50 + i, 5)) + "." for i in range(2)]
+    texts = [" ".join(_sentences(60 + i, 2) + part + _sentences(70 + i, 2)) for i, part in enumerate([long, long, short, short])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
+    assert [rows[i].n_removed for i in range(4)] == [0, 2, 0, 0]
+    assert rows[1].text == " ".join(_sentences(61, 2) + _sentences(71, 2))
+
+
 def test_every_word_of_a_slice_is_found():
-    from gradeline.llm.text import PLAIN_WORDS, SPACED_WORDS, raw_text, split_words
+    from gradeline.llm.text import PLAIN_WORDS, SPACED_WORDS, split_words
     texts = ["Hello wörld, a-b", None, "", " x", "x y\x00z q", "aa", "aa"]
     for classes, pattern in ((PLAIN_WORDS, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), (SPACED_WORDS, r"[^\x20\x09-\x0D]+")):
         words = split_words(*raw_text(pa.array(texts)), classes)
