@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gradeline.operators import sampling as sm
 from gradeline.operators import synchronous as sync
 from gradeline.operators import training as tr
-from gradeline.operators.checkpoints import on_cadence
 from gradeline.plans.flowers import _valid
 from gradeline.plans.images import IMAGE_ROOT, labelled_examples
 from gradeline.session import scratch_path
@@ -25,8 +24,6 @@ from gradeline.sources.tables import read_table
 METRICS_SCHEMA = "run_id string, epoch int, split string, n bigint, loss double, accuracy double"
 # How long one call trains an image run before it stops at an epoch's end, to be resumed later.
 CALL_SECONDS = 4.0
-EVENTS_SCHEMA = ("run_id string, seq bigint, ts timestamp, kind string, epoch int, current_batch bigint, "
-                 "total_batches bigint, loss double, path string, message string")
 
 
 def flower_examples(spark: SparkSession, root: str, specs: dict, targets: dict) -> DataFrame:
@@ -67,51 +64,19 @@ def _save_rule(row):
     return lambda e: e == 1 or e % 5 == 0
 
 
-def _write_outputs(spark, out: str, result, specs: dict, runs_by_id: dict) -> DataFrame:
-    """Checkpoints (tensors then metadata), metrics, confusion counts and run events."""
-    if result.saved:
-        rows = []
-        meta = []
-        for r, e, value, m, v, step in result.saved:
-            rows.extend(tr.tensor_rows(r, e, value, m, v, step, specs[r].widths))
-            run = runs_by_id[r]
-            meta.append((r, e, run["seed"], float(run["lr"]), run["model"], run["target"], e))
-        tensors = spark.createDataFrame(rows, "run_id string, epoch int, layer int, kind string, i int, "
-                                        "value array<double>, m array<double>, v array<double>, step bigint")
-        metas = spark.createDataFrame(meta, "run_id string, epoch int, seed decimal(20,0), lr double, model string, "
-                                      "target int, saved_epoch int")
-        store.write_checkpoints(tensors, metas, f"{out}/checkpoints", replace=False)
-    metrics = spark.createDataFrame(result.metrics, METRICS_SCHEMA)
-    metrics.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/metrics")
-    if result.confusion:
-        spark.createDataFrame(result.confusion, "run_id string, epoch int, label int, prediction int, n bigint") \
-            .write.mode("overwrite").parquet(f"{out}/confusion")
-    _write_events(spark, out, result, specs)
-    return spark.read.parquet(f"{out}/metrics")
-
-
-def _write_events(spark, out, result, specs):
-    """A run-event log in the stream's shape: started, epoch_done per epoch, checkpoints, finished or stopped.
-
-    Times are those at which the training task ended each epoch. A run that
-    has not reached its planned epochs is ``stopped``.
-    """
-    saved = {(r, e) for r, e, *_ in result.saved}
-    rows = []
-    for r, s in specs.items():
-        epochs = sorted(e for x, e in result.ended if x == r)
-        if not epochs:
-            continue
-        at = [result.ended[(r, e)] for e in epochs]
-        log = [(at[0], "started", epochs[0] - 1, None, None)]
-        for e, t in zip(epochs, at):
-            log.append((t, "epoch_done", e, result.epoch_loss.get((r, e)), None))
-            if (r, e) in saved:
-                log.append((t, "checkpoint_saved", e, None, f"checkpoints/tensors/run_id={r}/epoch={e}"))
-        log.append((at[-1], "finished" if epochs[-1] >= s.epochs else "stopped", epochs[-1], None, None))
-        rows.extend((r, seq, t, kind, e, None, None, loss, path, None) for seq, (t, kind, e, loss, path) in enumerate(log))
-    stamped = spark.createDataFrame(rows, EVENTS_SCHEMA.replace("ts timestamp", "ts double"))
-    stamped.withColumn("ts", F.timestamp_seconds("ts")).write.mode("overwrite").parquet(f"{out}/run_events")
+def _write_outputs(spark: SparkSession, out: str, result: tr.FitResult, runs: list[dict]) -> DataFrame:
+    """Checkpoints (tensors then metadata), metrics, confusion counts and run events, all written by tasks."""
+    kept = result.states.filter("kept").select("run_id", "epoch").distinct()
+    info = spark.createDataFrame([(r["run_id"], r["seed"], float(r["lr"]), r["model"], r["target"]) for r in runs],
+                                 "run_id string, seed decimal(20,0), lr double, model string, target int")
+    if not kept.isEmpty():
+        meta = kept.join(F.broadcast(info), "run_id").withColumn("saved_epoch", F.col("epoch"))
+        store.write_checkpoints(result.checkpoints, meta, f"{out}/checkpoints", replace=False)
+    (result.metrics.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(f"{out}/metrics"))
+    result.confusion.write.mode("overwrite").parquet(f"{out}/confusion")
+    result.events.write.mode("overwrite").parquet(f"{out}/run_events")
+    return spark.read.schema(METRICS_SCHEMA).parquet(f"{out}/metrics")
 
 
 def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str, seconds: float | None = None,
@@ -120,8 +85,7 @@ def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str
     specs = {r["run_id"]: tr.spec_from_row(r) for r in runs}
     examples = examples_fn(specs)
     save = {r["run_id"]: (lambda e: True) if save_all else _save_rule(r) for r in runs}
-    result = tr.fit(spark, examples, specs, None, f"{out}/work", save=save, log_batches=log_batches, seconds=seconds)
-    return result, specs
+    return tr.fit(spark, examples, specs, None, f"{out}/work", save=save, log_batches=log_batches, seconds=seconds)
 
 
 def train_flower_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -133,8 +97,8 @@ def train_flower_classifier(spark: SparkSession, root: str, out: str | None = No
     out = out or scratch_path(spark, "flower-training")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "logistic").collect()
     targets = {r["run_id"]: r["target"] for r in runs}
-    result, specs = train_runs(spark, root, runs, lambda sp: flower_examples(spark, root, sp, targets), out)
-    metrics = _write_outputs(spark, out, result, specs, {r["run_id"]: r for r in runs})
+    result = train_runs(spark, root, runs, lambda sp: flower_examples(spark, root, sp, targets), out)
+    metrics = _write_outputs(spark, out, result, runs)
     return metrics.select("run_id", "epoch", "split", "loss", "accuracy")
 
 
@@ -158,8 +122,8 @@ def train_image_classifier(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or scratch_path(spark, "image-training")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp").collect()
-    result, specs = train_runs(spark, root, runs, lambda sp: image_examples(spark, root), out, seconds)
-    metrics = _write_outputs(spark, out, result, specs, {r["run_id"]: r for r in runs})
+    result = train_runs(spark, root, runs, lambda sp: image_examples(spark, root), out, seconds)
+    metrics = _write_outputs(spark, out, result, runs)
     return metrics.select("run_id", "epoch", F.when(F.col("split") == "val", "test").otherwise("train").alias("split"),
                           "n", "loss", "accuracy")
 
@@ -176,9 +140,9 @@ def fit_logistic(spark: SparkSession, root: str, run_id: str | None = None, out:
     out = out or scratch_path(spark, "fit-logistic")
     run = _default_run(spark, root, "logistic") if run_id is None else \
         read_table(spark, root, "training_runs").filter(F.col("run_id") == run_id).first()
-    result, specs = train_runs(spark, root, [run], lambda sp: flower_examples(spark, root, sp, {run["run_id"]: run["target"]}),
+    result = train_runs(spark, root, [run], lambda sp: flower_examples(spark, root, sp, {run["run_id"]: run["target"]}),
                                out, save_all=True, log_batches=True)
-    return _fit_table(spark, out, result, specs, run)
+    return _fit_table(spark, out, result, run)
 
 
 def fit_mlp(spark: SparkSession, root: str, run_id: str | None = None, out: str | None = None,
@@ -188,24 +152,20 @@ def fit_mlp(spark: SparkSession, root: str, run_id: str | None = None, out: str
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp")
     run = runs.orderBy(F.col("epochs"), F.col("run_id")).first() if run_id is None else \
         runs.filter(F.col("run_id") == run_id).first()
-    result, specs = train_runs(spark, root, [run], lambda sp: image_examples(spark, root), out, seconds,
+    result = train_runs(spark, root, [run], lambda sp: image_examples(spark, root), out, seconds,
                                save_all=True, log_batches=True)
-    return _fit_table(spark, out, result, specs, run)
+    return _fit_table(spark, out, result, run)
 
 
-def _fit_table(spark, out, result, specs, run) -> DataFrame:
+def _fit_table(spark, out, result, run) -> DataFrame:
     """One row per epoch: epoch loss (mean batch loss), train/val loss and accuracy when evaluated, weights."""
-    _write_outputs(spark, out, result, specs, {run["run_id"]: run})
-    r = run["run_id"]
+    m = _write_outputs(spark, out, result, [run])
     batches = tr.batch_log(spark, result).groupBy("run_id", "epoch").agg(
         F.avg("loss").alias("epoch_loss"), F.count(F.lit(1)).alias("batches"))
-    m = spark.read.parquet(f"{out}/metrics")
     piv = m.groupBy("run_id", "epoch").agg(
         *[F.max(F.when(F.col("split") == s, F.col(c))).alias(f"{s}_{c}") for s in ("train", "val")
           for c in ("loss", "accuracy")])
-    saved = {e: value for rid, e, value, *_ in result.saved}
-    weights = spark.createDataFrame([(r, e, v.tolist()) for e, v in saved.items()],
-                                    "run_id string, epoch int, weights array<double>")
+    weights = result.models.filter("kept").select("run_id", "epoch", F.col("value").alias("weights"))
     return batches.join(piv, ["run_id", "epoch"], "full").join(weights, ["run_id", "epoch"], "left")
 
 
@@ -229,7 +189,7 @@ def fit_run_grid(spark: SparkSession, root: str, epochs: int = 12, out: str | No
     targets = {r["run_id"]: r["target"] for r in rows}
     result = tr.fit(spark, flower_examples(spark, root, specs, targets), specs, None, f"{out}/work",
                     log_batches=False)
-    metrics = _write_outputs(spark, out, result, specs, {r["run_id"]: r for r in rows})
+    metrics = _write_outputs(spark, out, result, rows)
     info = spark.createDataFrame([(r["run_id"], r["target"], float(r["lr"]), r["seed"]) for r in rows],
                                  "run_id string, target int, lr double, seed decimal(20,0)")
     return metrics.join(F.broadcast(info), "run_id").select("run_id", "target", "lr", "seed", "epoch", "split", "n",
@@ -293,7 +253,7 @@ def resume_training(spark: SparkSession, root: str, run_id: str | None = None, e
     run.update(run_id=new_id, lr=spec.lr, epochs=target, parent_run_id=run_id)
     result = tr.fit(spark, examples, specs, {new_id: state}, f"{out}/work", start_epoch=epoch,
                     save={new_id: _save_rule(run)}, seconds=seconds)
-    metrics = _write_outputs(spark, out, result, specs, {new_id: run})
+    metrics = _write_outputs(spark, out, result, [run])
     return metrics.select("run_id", F.lit(run_id).alias("parent_run_id"), F.lit(epoch).alias("resumed_from"),
                           "epoch", "split", "n", "loss", "accuracy")
 
@@ -324,10 +284,9 @@ def evaluate_trial_settings(spark: SparkSession, root: str, trials: DataFrame, e
     specs = trial_specs(rows, epochs, seed)
     result = tr.fit(spark, image_examples(spark, root), specs, None, f"{out}/work",
                     save={r: False for r in specs}, log_batches=False)
-    acc = {(r, s): (n, loss, a) for r, e, s, n, loss, a in result.metrics if e == epochs}
-    data = [(t["trial_id"], *acc.get((f"trial-{t['trial_id']}", "val"), (0, None, None))) for t in rows]
-    scores = spark.createDataFrame(data, "trial_id bigint, n bigint, loss double, accuracy double")
-    return with_defaults(trials).drop("accuracy").join(scores, "trial_id", "inner")
+    scores = result.metrics.filter((F.col("epoch") == epochs) & (F.col("split") == "val")).select(
+        F.regexp_extract("run_id", r"^trial-(\d+)$", 1).cast("bigint").alias("trial_id"), "n", "loss", "accuracy")
+    return with_defaults(trials).drop("accuracy").join(scores, "trial_id", "left").fillna(0, ["n"])
 
 
 def evaluate_trials(spark: SparkSession, root: str, epochs: int = 3) -> DataFrame:
