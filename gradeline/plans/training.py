@@ -26,24 +26,28 @@ METRICS_SCHEMA = "run_id string, epoch int, split string, n bigint, loss double,
 CALL_SECONDS = 4.0
 
 
-def flower_examples(spark: SparkSession, root: str, specs: dict, targets: dict) -> DataFrame:
-    """Valid flower rows for every run, split 80/20 by the run's seed, y = (label == target).
+def flower_splits(spark: SparkSession, root: str, seeds: set[str]) -> DataFrame:
+    """Valid flower rows split 80/20 by each seed; ``finite`` is false for rows with a NaN measure.
 
     The split depends only on the seed, so it is ranked once per distinct
-    seed (runs of a grid share few seeds) and checkpointed; runs then join
-    their seed's split. Rows are split before rows with a NaN measure are
-    set aside: a NaN cannot be trained on or scored, and would make every
-    loss NaN.
+    seed (runs of a grid share few seeds) and checkpointed.
     """
-    valid = _valid(spark, root)
-    seeds = sorted({str(s.seed) for s in specs.values()})
-    cfg = spark.createDataFrame([(r, str(s.seed), int(targets[r])) for r, s in specs.items()],
-                                "run_id string, _seed string, _target int")
-    by_seed = valid.withColumn("_seed", F.explode(F.array(*[F.lit(x) for x in seeds])))
+    by_seed = _valid(spark, root).withColumn("_seed", F.explode(F.array(*[F.lit(x) for x in sorted(seeds)])))
     split = sm.train_val_split(by_seed, F.col("_seed"), 0.8, by=["_seed"])
     finite = F.forall("features", lambda x: ~F.isnan(x))
-    split = split.filter(finite).select("_seed", "sample_id", "split", "features", "label").checkpoint(eager=True)
-    ex = split.join(F.broadcast(cfg), "_seed", "inner")
+    return split.select("_seed", "sample_id", "split", "features", "label", finite.alias("finite")).checkpoint(eager=True)
+
+
+def flower_examples(spark: SparkSession, root: str, specs: dict, targets: dict, splits: DataFrame | None = None) -> DataFrame:
+    """Each run's rows of ``splits`` (see :func:`flower_splits`), y = (label == target).
+
+    Rows with a NaN measure are set aside after the split: a NaN cannot be
+    trained on or scored, and would make every loss NaN.
+    """
+    splits = flower_splits(spark, root, {str(s.seed) for s in specs.values()}) if splits is None else splits
+    cfg = spark.createDataFrame([(r, str(s.seed), int(targets[r])) for r, s in specs.items()],
+                                "run_id string, _seed string, _target int")
+    ex = splits.filter("finite").join(F.broadcast(cfg), "_seed", "inner")
     return ex.select("run_id", F.col("sample_id").alias("row_id"), "split", "features",
                      (F.col("label") == F.col("_target")).cast("int").alias("y"))
 
@@ -92,12 +96,19 @@ def train_flower_classifier(spark: SparkSession, root: str, out: str | None = No
     """Train every logistic run; return loss and accuracy per run, epoch and split.
 
     Loss is the mean per-row binary cross-entropy of the model after the
-    epoch; accuracy is in percent with prediction 1 at p >= 0.5.
+    epoch; accuracy is in percent with prediction 1 at p >= 0.5. Checkpoints,
+    confusion counts and events are written beside the metrics, and
+    ``set_aside`` counts the rows that each run left out for a NaN measure.
     """
     out = out or scratch_path(spark, "flower-training")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "logistic").collect()
     targets = {r["run_id"]: r["target"] for r in runs}
-    result = train_runs(spark, root, runs, lambda sp: flower_examples(spark, root, sp, targets), out)
+    seeds = {r["run_id"]: str(int(r["seed"])) for r in runs}
+    splits = flower_splits(spark, root, set(seeds.values()))
+    by_run = spark.createDataFrame(list(seeds.items()), "run_id string, _seed string")
+    left_out = splits.groupBy("_seed", "split").agg(F.count_if(~F.col("finite")).alias("n"))
+    left_out.join(F.broadcast(by_run), "_seed").select("run_id", "split", "n").write.mode("overwrite").parquet(f"{out}/set_aside")
+    result = train_runs(spark, root, runs, lambda sp: flower_examples(spark, root, sp, targets, splits), out)
     metrics = _write_outputs(spark, out, result, runs)
     return metrics.select("run_id", "epoch", "split", "loss", "accuracy")
 
