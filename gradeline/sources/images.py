@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gradeline.operators.images import rgb_bytes
+from gradeline.session import qualified
 
 MANIFEST_SCHEMA = StructType([
     StructField("split", StringType()), StructField("class_name", StringType()),
@@ -50,6 +51,7 @@ def write_png_tree(images: DataFrame, root: str) -> DataFrame:
     Returns the manifest of written files (path relative to ``root``).
     """
     cols = ["split", "class_name", "idx", "label", "height", "width", "n_channels", "data"]
+    root = qualified(images.sparkSession, root)
     arrow_schema = pa.schema([pa.field("split", pa.string()), pa.field("class_name", pa.string()),
                               pa.field("idx", pa.int32()), pa.field("path", pa.string()),
                               pa.field("label", pa.int32())])

@@ -12,6 +12,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeline.session import qualified
 
 STATUS_OF_KIND = {"started": "training", "paused": "paused", "checkpoint_loaded": "paused",
                   "stopped": "idle", "finished": "idle", "error": "idle"}
@@ -88,6 +89,7 @@ def latest_version(table: str) -> int | None:
 
 def read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest version of a versioned table."""
+    table = qualified(spark, table)
     v = latest_version(table)
     if v is None:
         return None
@@ -124,6 +126,8 @@ def merge_epoch_losses(events: DataFrame, table: str, version: int) -> None:
 def stream_merge_epoch_losses(spark: SparkSession, root: str, table: str, checkpoint: str,
                               max_files: int | None = None) -> DataFrame:
     """Merge every micro-batch of the event stream into the loss table; return the table."""
+    table = qualified(spark, table)
+
     def each(batch, batch_id):
         start = latest_version(table)
         merge_epoch_losses(batch, table, batch_id if start is None or batch_id > start else start + 1)
@@ -140,6 +144,7 @@ def run_status_stream(spark: SparkSession, root: str, table: str, checkpoint: st
     each micro-batch emits only the runs it changed, which replace their rows.
     """
     agg = status_aggregate(event_stream(spark, root, max_files=max_files))
+    table = qualified(spark, table)
 
     def each(batch, batch_id):
         rows = status_columns(batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeline.plans import flowers, images, runs, training
-from gradeline.session import scratch_path
+from gradeline.session import qualified, scratch_path
 from gradeline.sources import checkpoints as store
 from gradeline.sources.flowers import read_flower_parquet
 from gradeline.sources.tables import read_table
@@ -95,3 +95,9 @@ def test_writing_a_checkpoint_again_replaces_only_it(spark, tmp_path):
         save(epoch, value, lr)
     got = [store.read_checkpoint(spark, str(tmp_path), "r", e).first() for e in (1, 2)]
     assert [(r["value"], r["lr"], int(r["seed"])) for r in got] == [([3.0], 0.2, 2 ** 64 - 1), ([2.0], 0.1, 2 ** 64 - 1)]
+
+
+def test_paths_resolve_as_spark_resolves_them(spark, tmp_path):
+    plain = str(tmp_path / "day=1")
+    assert qualified(spark, plain) == qualified(spark, f"file:{plain}") == f"file://{plain}"
+    assert scratch_path(spark, "x").startswith("file:///")
