@@ -61,7 +61,8 @@ RULES = (
 
 #: Every known sentence holds one of these, so that other texts need no splitting.
 _HINT = r"(?i)licen[sc]|copyright|permission|redistribut|warrant"
-_END = r"(?<=[.!?:])\s+|\n\s*\n"
+#: Sentences end at a mark before white space, also with closing quotes or brackets in between, or at an empty line.
+_END = r"(?<=[.!?:])[\"'”’)\]]*\s+|\n\s*\n"
 
 
 def _normal(sentence: Column) -> Column:
