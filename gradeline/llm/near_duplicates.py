@@ -12,10 +12,11 @@ Document frequencies are counted over all documents in a table of fixed size
 that shingles hash into. Rarity moves a weight by a quarter at most, so a large
 group of near copies doesn't make its own shared text unimportant.
 
-Exact copies are grouped before all this and never compared. Within a band's
-bucket no pairs are made: every member is compared with one central member, the
-one that shares most buckets, and what stays apart is compared again with the
-centre of each remaining part, until a round links nothing new.
+Exact copies are grouped before all this and never compared. A band's bucket is
+first joined around one central member, the one that shares most buckets, in
+rounds until one links nothing new; this makes one part of a large group of near
+copies without comparing all its pairs. Members that are still in different parts
+are then all compared with each other, in blocks that tasks share out.
 
 A null text is in a class of its own. Texts without words are only grouped with
 exact copies. Texts of under five words are one shingle. The id of a class is
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -45,6 +46,8 @@ BUCKETS = 1 << 16
 RARITY = 0.25
 #: Candidates are compared in full if their draws agree this often; it is over three deviations below 0.8.
 LIKELY = 0.6
+#: About how many members of a bucket, and bytes of their shingles, a task compares with as many others at once.
+MEMBERS, MEMBER_BYTES = 256, 16 << 20
 
 _BLOCK = 4096
 
@@ -195,6 +198,80 @@ def _candidates(members: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _blocks(parts: DataFrame, features: DataFrame) -> DataFrame:
+    """Members of buckets with several parts, once for each pair of blocks (``i``, ``j``) that they are compared in.
+
+    Members outside a bucket's largest part meet all others; those within it only meet the ones outside.
+    """
+    sizes = features.select("doc", F.length("feature").cast("long").alias("bytes"))
+    split = parts.groupBy("bucket").agg(F.count("*").alias("members"), F.min("part").alias("least"), F.max("part").alias("most"))
+    split = stored(split.where("members > 2 and least < most").select("bucket"), "mixed-buckets")
+    apart = stored(parts.join(lookup(split), "bucket").join(sizes, "doc").select("bucket", "doc", "part", "bytes"), "apart")
+    by_part = apart.groupBy("bucket", "part").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    by_bucket = by_part.groupBy("bucket").agg(F.max(F.struct("n", "part", "bytes")).alias("main"),
+                                              F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / MEMBERS, size / MEMBER_BYTES)).cast("int")
+
+    plan = by_bucket.select("bucket", F.col("main.part").alias("main"), blocks(F.col("main.n"), F.col("main.bytes")).alias("inner"),
+                            blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("outer"))
+    own = F.when(F.col("part") == F.col("main"), F.col("outer") + F.pmod(F.xxhash64("doc"), "inner")).otherwise(
+        F.pmod(F.xxhash64("doc"), "outer")).cast("int")
+    last = F.when(F.col("part") == F.col("main"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    return (apart.join(lookup(stored(plan, "blocks")), "bucket").select("bucket", "doc", "part", own.alias("own"), last.alias("last"))
+            .select("*", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+            .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "part", "own"))
+
+
+def _similarities(one: int, others: np.ndarray, first: np.ndarray, ids: np.ndarray, weight: np.ndarray,
+                  table: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of one text with others; ``table`` is all zero and has a place for every shingle."""
+    own = slice(first[one], first[one + 1])
+    table[ids[own]] = weight[own]
+    n = first[others + 1] - first[others]
+    begin = np.cumsum(n) - n
+    at = np.arange(n.sum()) + np.repeat(first[others] - begin, n)
+    shared = np.add.reduceat(np.minimum(table[ids[at]], weight[at]), begin)
+    total = weight[own].sum() + np.add.reduceat(weight[at], begin) - shared
+    table[ids[own]] = 0
+    return shared / total
+
+
+def _links_between_parts(least_similarity: float):
+    """A function that compares two blocks of a bucket and links their parts, each link once."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        own, parts = rows["own"].to_numpy(), np.unique(rows["part"].to_numpy(), return_inverse=True)[1]
+        bands = rows["bands"].chunk(0).flatten().to_numpy().reshape(len(own), BANDS)
+        drawn = np.frombuffer(raw_text(rows["draws"].chunk(0))[0], np.uint16).reshape(len(own), -1)
+        here = np.flatnonzero(bands[0] == rows["bucket"][0].as_py())[0]
+        read = [_read_feature(x.as_py()) for x in rows["feature"]]
+        first = np.concatenate([[0], np.cumsum([len(found) for found, _ in read])])
+        known, ids = np.unique(np.concatenate([found for found, _ in read]), return_inverse=True)
+        weight, table = np.concatenate([w for _, w in read]).astype(np.float64), np.zeros(len(known))
+        i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
+        pairs = []
+        for one in np.flatnonzero(own == i):
+            others = np.flatnonzero((own == j) & (parts != parts[one]))
+            if i == j:
+                others = others[others > one]
+            # An earlier band that both share compares them there.
+            others = others[~(bands[others, :here] == bands[one, :here]).any(axis=1)]
+            others = others[(drawn[others] == drawn[one]).mean(axis=1) >= LIKELY]
+            if not len(others):
+                continue
+            for other in others[_similarities(one, others, first, ids, weight, table) >= least_similarity]:
+                if parts[other] != parts[one]:
+                    parts[parts == parts[other]] = parts[one]
+                    pairs.append((one, other))
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": rows["doc"].take(pa.array(a)), "b": rows["doc"].take(pa.array(b))})
+
+    return link
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            least_similarity: float = SIMILARITY) -> DataFrame:
     """Per document: its id and the smallest id of its class of near duplicates."""
@@ -236,6 +313,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         links = new if links is None else links.union(new)
         tried = pairs if tried is None else tried.union(pairs)
         roots = components(links)
+    kind = members.schema["doc"].dataType.simpleString()
+    compared = _blocks(stored(parts, "parts"), features).join(single, "doc").join(features, "doc")
+    new = stored(compared.groupBy("bucket", "i", "j").applyInArrow(
+        _links_between_parts(least_similarity), f"a {kind}, b {kind}"), "new-links")
+    if not new.isEmpty():
+        roots = components(new if links is None else links.union(new))
     classes = sketches.select("doc", "digest").join(
         copies.where("n > 1").select("digest", F.col("first.doc").alias("first")), "digest", "left")
     classes = classes.select("doc", F.coalesce("first", "doc").alias("node"))

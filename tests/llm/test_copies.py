@@ -58,6 +58,15 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert {found[i] for i in range(300)} == {0} and found[1000] == 1000
 
 
+def test_pairs_within_a_family_of_similar_pages_are_all_found(spark):
+    template, rows = _text(80, 500), []
+    for pair in range(80):
+        shared = _text(100 + pair, 36)
+        rows += [(2 * pair + k, " ".join(template + shared + _text(1000 + 2 * pair + k, 44))) for k in range(2)]
+    found = dict(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == {i: i - i % 2 for i in range(160)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
