@@ -1,21 +1,24 @@
 """Substring deduplication by sliding spans of sentences.
 
-Every run of three consecutive sentences is hashed, and every run of two long
-ones. Runs that occur more than once anywhere keep their first occurrence, in
+Every run of three consecutive sentences is hashed, every run of two long
+ones, and every very long one alone. Runs that occur more than once anywhere keep their first occurrence, in
 order of document key and then place in the text. Every sentence inside a later
 occurrence is removed.
 
 Sentences end at a full stop, exclamation or question mark before white space,
-also with quotes, brackets or other marks in between, or at a line break. They
-are compared by their words, without case and ASCII punctuation. Three sentences
-of under eight words, or two of under sixteen, say too little to be compared.
+also with quotes, brackets or other marks in between, at a full stop of another
+script, or at a line break. They are compared by their words, without case and
+ASCII punctuation. Three sentences of under eight words, two of under sixteen, or
+one of under twenty-four say too little to be compared. Chinese and Japanese have
+no spaces, so two of their characters count as a word.
 
-A null text stays null. Texts of one sentence stay as they are. Rows that share
+A null text stays null. A later text that only repeats others becomes empty. Rows that share
 a key count as one document: their first occurrences all stay.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,10 +31,12 @@ from gradeline.llm.storage import lookup, stored
 from gradeline.llm.text import PLAIN_WORDS, Words, powers, raw_text, runs, slices, split_words
 
 #: Sentences of a run, and how many words such a run needs to be compared.
-RUNS = ((2, 16), (3, 8))
+RUNS = ((1, 24), (2, 16), (3, 8))
 
 _END = np.isin(np.arange(256), list(b".!?"))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+#: Full stops and question marks of other scripts, which need no white space after them, with closing quotes and brackets.
+_STOPS = re.compile(b"(?:%s)(?:%s)*" % tuple(b"|".join(c.encode() for c in marks) for marks in ("。！？｡।॥؟۔։።။។", "」』”’）》】")))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -54,6 +59,7 @@ def _ended(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 def split_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
     """Find the sentences of each text and hash their words."""
+    data = np.frombuffer(_STOPS.sub(lambda m: b"\n" * len(m[0]), data.tobytes()), np.uint8)
     words = split_words(data, offsets, PLAIN_WORDS)
     count = len(words.hashes)
     if not count:
@@ -66,7 +72,10 @@ def split_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
     within = np.arange(count) - np.repeat(begin, n_words)
     hashes = np.add.reduceat(words.hashes * powers(_STEP, int(n_words.max()))[within], begin)
     starts = words.starts[begin]
-    return Sentences(Words(hashes, starts, words.ends[begin + n_words - 1], np.searchsorted(begin, words.first)), n_words)
+    # First bytes of the characters from U+3000 to U+9FFF.
+    unspaced = np.concatenate([[0], np.cumsum((data >= 0xE3) & (data <= 0xE9))])
+    n_words = np.add.reduceat(np.maximum(1, (unspaced[words.ends] - unspaced[words.starts]) // 2), begin)
+    return Sentences(Words(hashes, starts, words.ends[np.append(begin[1:], count) - 1], np.searchsorted(begin, words.first)), n_words)
 
 
 def _sentence_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -141,6 +141,17 @@ def test_two_long_sentences_are_a_passage_and_two_short_ones_are_not(spark):
     assert rows[1].text == " ".join(_sentences(61, 2) + _sentences(71, 2))
 
 
+def test_one_long_sentence_is_a_passage_in_any_script(spark):
+    footer, short = " ".join(_text(90, 30)) + ".", " ".join(_text(91, 12)) + "."
+    chinese = "这个网站的所有文章都由作者本人写成。没有得到书面同意不得转载或者复制！请在使用之前仔细阅读全部条款。"
+    texts = [" ".join(_sentences(200 + i, 2) + [part] + _sentences(210 + i, 2)) for i, part in enumerate([footer, footer, short, short])]
+    texts += ["今天天气很好。" + chinese, "我们明天去北京。" + chinese + "再见。"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
+    assert [rows[i].n_removed for i in range(6)] == [0, 1, 0, 0, 0, 3]
+    assert rows[1].text == " ".join(_sentences(201, 2) + _sentences(211, 2)) and rows[5].text == "我们明天去北京。再见。"
+
+
 def test_every_word_of_a_slice_is_found():
     from gradeline.llm.text import PLAIN_WORDS, SPACED_WORDS, split_words
     texts = ["Hello wörld, a-b", None, "", " x", "x y\x00z q", "aa", "aa"]
