@@ -6,10 +6,12 @@ fold, so that their results can be measured on texts they never saw.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeline.llm import language, leaks, licenses, mixture, passages, quality, rules, secret_scan, warc
+from gradeline.llm import byte_pairs, language, leaks, licenses, mixture, passages, quality, rules, secret_scan, warc, whitening
 from gradeline.llm import near_duplicates as near
 from gradeline.llm.storage import shared_folder, stored
 
@@ -83,3 +85,27 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicate texts that each document belongs to."""
     return near.near_duplicate_classes(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding projected on the main components of all of them, one row per component."""
+    vectors = table(spark, root, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    error = whitening.identity_error(vectors, model)
+    explained = F.array(*[F.lit(float(x)) for x in (model.explained if model else ())]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                       F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                       F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document, with digests of its token ids and of the text decoded from them.
+
+    ``vocabulary`` is a ``tokenizers`` file; ``byte_bpe_50k.json`` of the folder ``TOKENIZER_DIR`` by default.
+    """
+    words = byte_pairs.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = table(spark, root, "documents").select("doc_id", byte_pairs.encode(spark, F.col("text"), words).alias("ids"))
+    decoded = tokens.select("doc_id", "ids", byte_pairs.decode(spark, F.col("ids"), words).alias("decoded"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
