@@ -35,7 +35,7 @@ LEAST_COUNT = 2
 #: How many times as frequent a form must be as its variant.
 FORM_RATIO = 10
 #: Words, about, that a task puts in one tree.
-TREE_WORDS = 50_000
+TREE_WORDS = 20_000
 CROWDED = 200_000
 #: Words in a leaf of the tree, and pairs compared letter by letter at a time.
 LEAF = 48
@@ -196,7 +196,7 @@ def near_words(words: DataFrame) -> DataFrame:
     sought = length == F.col("size")
     rows = rows.withColumn("share", F.explode(F.when(
         sought & F.col("shares").isNotNull(), F.sequence(F.lit(0), F.col("shares") - 1)).otherwise(F.array("mine"))))
-    trees = max(1, words.count() // (4 * TREE_WORDS))
+    trees = words.count() // TREE_WORDS + 1
     return rows.select("changed", "size", "share", F.pmod("half", F.lit(trees)).alias("tree"), "word", "n",
                        (F.col("share") == F.col("mine")).alias("own")).groupBy("changed", "size", "tree", "share").applyInArrow(
         _task, "word string, near string, near_n bigint")
