@@ -3,8 +3,8 @@
 A text is cut into pieces (words with the space before them, numbers, marks,
 white space), and each piece starts as one symbol per byte. In every round each
 piece joins its pair of neighbouring symbols of lowest rank, until none is left
-that the vocabulary knows. Rounds work on all different pieces of a few
-megabytes of text at once: their symbols lie in one flat array, and ranks are
+that the vocabulary knows. Rounds work on all different pieces of a
+megabyte of text at once: their symbols lie in one flat array, and ranks are
 found by binary search over the sorted keys of all pairs.
 
 Joining every occurrence of a piece's lowest pair in one round equals joining
@@ -41,6 +41,8 @@ NEWER_CHARACTERS = (
     "1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F "
     "2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F "
 )
+#: Text encoded at a time. Its pieces are Python strings, which take many times the room of the text.
+SLICE_BYTES = 1 << 20
 _MAYBE_NEWER = regex.compile("[\u0558-\U0010FFFF]")
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -216,7 +218,7 @@ def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
 
     def ids(column: pa.Array) -> pa.Array:
         parts = []
-        for part in slices([pa.record_batch({"text": column})], "text"):
+        for part in slices([pa.record_batch({"text": column})], "text", SLICE_BYTES):
             found, ends = encode_texts(part.column("text").to_pylist(), shared.value)
             parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found, pa.int32())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
