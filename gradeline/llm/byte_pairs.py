@@ -41,7 +41,7 @@ NEWER_CHARACTERS = (
     "1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F "
     "2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F "
 )
-#: Text encoded at a time. Its pieces are Python strings, which take many times the room of the text.
+#: Text encoded or decoded at a time, about. Its pieces are Python strings, which take many times its room.
 SLICE_BYTES = 1 << 20
 _MAYBE_NEWER = regex.compile("[\u0558-\U0010FFFF]")
 _NO_RANK = np.iinfo(np.int64).max
@@ -232,8 +232,15 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def texts(column: pa.Array) -> pa.Array:
-        flat = column.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-        return pa.array(decode_ids(flat, ends, shared.value), pa.string(), mask=column.is_null().to_numpy(False))
+        parts, row = [], 0
+        while row < len(column):
+            before = ends[row - 1] if row else 0
+            last = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES // 4, side="right")))
+            part = column.slice(row, last - row)
+            ids = part.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+            parts.append(pa.array(decode_ids(ids, ends[row:last] - before, shared.value), pa.string(), mask=part.is_null().to_numpy(False)))
+            row = last
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
