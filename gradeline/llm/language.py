@@ -7,8 +7,10 @@ code length of a byte depends only on the three bytes before it, so a text is
 scored exactly from the counts of its four-byte runs. The language that codes
 a text in the fewest bits is predicted.
 
-A text that is null or has no letter is ``und`` with score 0. Equal code
-lengths go to the first language by name.
+A text that is null or has no letter is ``und`` with score 0, and so is every text
+if no training text has a language. Equal code lengths go to the first language by
+name. Texts are scored whole, however long, and repeated texts alike. Without
+documents there are no rows.
 """
 
 from __future__ import annotations
@@ -87,6 +89,8 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def train(texts: dict[str, pa.Array]) -> ContextTrees:
     """Count every context of the training texts of each language."""
     languages = sorted(texts)
+    if not languages:
+        return ContextTrees([], [], [], [], [])
     codes = [byte_runs(*raw_text(texts[name]))[0] for name in languages]
     trees = ContextTrees(languages, [], [], [], [])
     for order in range(ORDER + 1):
@@ -114,19 +118,20 @@ def train(texts: dict[str, pa.Array]) -> ContextTrees:
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees:
-    """Learn from about ``per_language`` whole texts of each language, chosen by a hash of ``key``."""
+    """Learn from about ``per_language`` whole texts of each language, chosen by a hash of ``key``.
+
+    Without labelled texts there is no language to learn.
+    """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return train({})
     share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, per_language / n)))
     draw = F.pmod(F.xxhash64(F.lit("language"), F.col(key)), F.lit(1 << 30)) / (1 << 30)
     sample = known.where(draw < share[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).cast("binary").alias("text"))
     table = sample.toArrow().combine_chunks()
     names = table["lang"].to_pylist()
     groups = {name: [i for i, x in enumerate(names) if x == name] for name in set(names)}
-    if not groups:
-        raise ValueError("the sample of labelled texts is empty")
     return train({name: table["text"].take(rows).combine_chunks() for name, rows in groups.items()})
 
 
@@ -137,7 +142,7 @@ def identify(column: pa.Array, trees: ContextTrees) -> tuple[list[str], list[flo
     codes, kept = byte_runs(data, offsets)
     for row, (a, b) in enumerate(zip(kept[:-1], kept[1:], strict=True)):
         runs, counts = np.unique(codes[a:b], return_counts=True)
-        if not _has_letter(runs, data[offsets[row]:offsets[row + 1]]):
+        if not trees.languages or not _has_letter(runs, data[offsets[row]:offsets[row + 1]]):
             names.append(UNKNOWN)
             scores.append(0.0)
             continue

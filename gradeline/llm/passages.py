@@ -12,8 +12,9 @@ ASCII punctuation. Three sentences of under eight words, two of under sixteen, o
 one of under twenty-four say too little to be compared. Chinese and Japanese have
 no spaces, so two of their characters count as a word.
 
-A null text stays null. A later text that only repeats others becomes empty. Rows that share
-a key count as one document: their first occurrences all stay.
+A null text stays null. A later text that only repeats others becomes empty. Texts are compared
+whole, however long. Rows that share a key count as one document: their first occurrences all
+stay. Without documents there are no rows.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ RUNS = ((1, 24), (2, 16), (3, 8))
 _END = np.isin(np.arange(256), list(b".!?"))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 #: Full stops and question marks of other scripts, which need no white space after them, with closing quotes and brackets.
-_STOPS = re.compile(b"(?:%s)(?:%s)*" % tuple(b"|".join(c.encode() for c in marks) for marks in ("。！？｡।॥؟۔։።။។", "」』”’）》】")))
+_STOP, _CLOSING = (b"(?:%s)" % b"|".join(c.encode() for c in marks) for marks in ("。！？｡।॥؟۔։።။។", "」』”’）》】"))
+_STOPS, _LEADING = re.compile(_STOP + _CLOSING + b"*"), re.compile(_CLOSING + b"+")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -57,9 +59,23 @@ def _ended(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return broken | (first_mark < last_space)
 
 
+def _broken_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts with line breaks for full stops of other scripts and their closing marks.
+
+    Closing marks at the start of a text belong to no stop of the text before it.
+    """
+    raw = data.tobytes()
+    lines = np.frombuffer(_STOPS.sub(lambda m: b"\n" * len(m[0]), raw), np.uint8).copy()
+    starts = offsets[1:-1][offsets[1:-1] < len(data)]
+    for start in starts[lines[starts] != data[starts]]:
+        if leading := _LEADING.match(raw, start):
+            lines[start:leading.end()] = data[start:leading.end()]
+    return lines
+
+
 def split_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
-    """Find the sentences of each text and hash their words."""
-    data = np.frombuffer(_STOPS.sub(lambda m: b"\n" * len(m[0]), data.tobytes()), np.uint8)
+    """Find the sentences of each text, whatever texts lie beside it, and hash their words."""
+    data = _broken_lines(data, offsets)
     words = split_words(data, offsets, PLAIN_WORDS)
     count = len(words.hashes)
     if not count:

@@ -132,6 +132,22 @@ def test_sentences_end_before_closing_marks_and_not_inside_names():
     assert list(found.n_words) == [3, 4, 2, 1, 4, 1, 1, 3, 1, 1, 1, 1]
 
 
+def test_sentences_of_a_text_do_not_depend_on_its_neighbours(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(["。", "」", "”", "！", "字", "a b", ". ", "\n", "」」"], k=rng.randrange(6))) for _ in range(400)]
+    joined = passages.split_sentences(*raw_text(pa.array(texts)))
+    alone = [passages.split_sentences(*raw_text(pa.array([t]))) for t in texts]
+    assert list(np.diff(joined.items.first)) == [len(a.n_words) for a in alone]
+    assert list(joined.items.hashes) == [h for a in alone for h in a.items.hashes]
+    shared = "".join(f"共有的句子{c}在每一篇文章里都会出现一次而且写得很长很长很长很长很长很长很长很长。" for c in "甲乙丙")
+    texts = [f"第一篇。{shared}", f"」只有这里才有的句子。{shared}", f"」{shared}只有那里才有的句子。"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for parts in (1, 3):
+        rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs.repartition(parts)).collect()}
+        assert rows[0] == texts[0] and "只有这里才有的句子" in rows[1] and "只有那里才有的句子" in rows[2]
+        assert not any(c in rows[1] + rows[2].split("只有")[1] for c in "甲乙丙")
+
+
 def test_two_long_sentences_are_a_passage_and_two_short_ones_are_not(spark):
     long, short = [" ".join(_text(40 + i, 12)) + ".\"" for i in range(2)], [" ".join(_text(50 + i, 5)) + "." for i in range(2)]
     texts = [" ".join(_sentences(60 + i, 2) + part + _sentences(70 + i, 2)) for i, part in enumerate([long, long, short, short])]

@@ -48,6 +48,13 @@ def test_languages_of_held_out_documents(spark):
     assert right > 0.97
 
 
+def test_languages_without_labels_are_unknown(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for known in (docs, docs.limit(0)):
+        found = language.predict_language(docs, language.fit_languages(known)).collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 2
+
+
 def test_language_of_odd_texts(spark):
     trees = language.train({"en": pa.array(["the cat sat on the mat"]), "de": pa.array(["die katze saß auf der matte"])})
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, score string")
