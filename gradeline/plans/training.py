@@ -22,8 +22,8 @@ from gradeline.sources import checkpoints as store
 from gradeline.sources.tables import read_table
 
 METRICS_SCHEMA = "run_id string, epoch int, split string, n bigint, loss double, accuracy double"
-# How long one call trains an image run before it stops at an epoch's end, to be resumed later.
-CALL_SECONDS = 4.0
+# Epochs that one call trains an image run; a longer run is resumed later.
+MOST_EPOCHS = 500
 
 
 def flower_splits(spark: SparkSession, root: str, seeds: set[str]) -> DataFrame:
@@ -83,20 +83,22 @@ def _write_outputs(spark: SparkSession, out: str, result: tr.FitResult, runs: li
     return spark.read.schema(METRICS_SCHEMA).parquet(f"{out}/metrics")
 
 
-def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str, seconds: float | None = None,
+def train_runs(spark: SparkSession, root: str, runs: list, examples_fn, out: str, most_epochs: int | None = None,
                save_all: bool = False, log_batches: bool = False):
     """Train the given ``training_runs`` rows from their seeded initial weights."""
     specs = {r["run_id"]: tr.spec_from_row(r) for r in runs}
     examples = examples_fn(specs)
     save = {r["run_id"]: (lambda e: True) if save_all else _save_rule(r) for r in runs}
-    return tr.fit(spark, examples, specs, None, f"{out}/work", save=save, log_batches=log_batches, seconds=seconds)
+    return tr.fit(spark, examples, specs, None, f"{out}/work", save=save, log_batches=log_batches,
+                  most_epochs=most_epochs)
 
 
 def train_flower_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Train every logistic run; return loss and accuracy per run, epoch and split.
 
     Loss is the mean per-row binary cross-entropy of the model after the
-    epoch; accuracy is in percent with prediction 1 at p >= 0.5. Checkpoints,
+    epoch; accuracy is in percent with prediction 1 at p >= 0.5. Checkpoints
+    of every epoch of the runs whose settings ask for them,
     confusion counts and events are written beside the metrics, and
     ``set_aside`` counts the rows that each run left out for a NaN measure.
     """
@@ -123,17 +125,17 @@ def train_synchronous(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_image_classifier(spark: SparkSession, root: str, out: str | None = None,
-                           seconds: float | None = CALL_SECONDS) -> DataFrame:
+                           most_epochs: int | None = MOST_EPOCHS) -> DataFrame:
     """Train every mlp run on the image examples; return n, loss and accuracy per evaluated epoch and split.
 
-    A run that is still short of its planned epochs after ``seconds`` stops
-    at the end of an epoch with a checkpoint and a ``stopped`` event;
-    :func:`resume_training` continues it from there. None trains to the plan.
+    A run planned for more than ``most_epochs`` stops there with a checkpoint
+    and a ``stopped`` event; :func:`resume_training` continues it. None trains
+    every run to its plan.
     Confusion counts per evaluated epoch are written beside the metrics.
     """
     out = out or scratch_path(spark, "image-training")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp").collect()
-    result = train_runs(spark, root, runs, lambda sp: image_examples(spark, root), out, seconds)
+    result = train_runs(spark, root, runs, lambda sp: image_examples(spark, root), out, most_epochs)
     metrics = _write_outputs(spark, out, result, runs)
     return metrics.select("run_id", "epoch", F.when(F.col("split") == "val", "test").otherwise("train").alias("split"),
                           "n", "loss", "accuracy")
@@ -157,13 +159,13 @@ def fit_logistic(spark: SparkSession, root: str, run_id: str | None = None, out:
 
 
 def fit_mlp(spark: SparkSession, root: str, run_id: str | None = None, out: str | None = None,
-            seconds: float | None = CALL_SECONDS) -> DataFrame:
+            most_epochs: int | None = MOST_EPOCHS) -> DataFrame:
     """Train one multilayer run on images, evaluated every second epoch (the run's interval)."""
     out = out or scratch_path(spark, "fit-mlp")
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp")
     run = runs.orderBy(F.col("epochs"), F.col("run_id")).first() if run_id is None else \
         runs.filter(F.col("run_id") == run_id).first()
-    result = train_runs(spark, root, [run], lambda sp: image_examples(spark, root), out, seconds,
+    result = train_runs(spark, root, [run], lambda sp: image_examples(spark, root), out, most_epochs,
                                save_all=True, log_batches=True)
     return _fit_table(spark, out, result, run)
 
@@ -210,7 +212,7 @@ def fit_run_grid(spark: SparkSession, root: str, epochs: int = 12, out: str | No
 def resume_training(spark: SparkSession, root: str, run_id: str | None = None, epoch: int | None = None,
                     target_epochs: int | None = None, lr: float | None = None,
                     out: str | None = None, saved: str | None = None,
-                    seconds: float | None = CALL_SECONDS) -> DataFrame:
+                    most_epochs: int | None = MOST_EPOCHS) -> DataFrame:
     """Continue a run from a saved checkpoint's weights and Adam state up to ``target_epochs``.
 
     Without a run, the smallest run_id whose latest restorable epoch is short
@@ -221,7 +223,7 @@ def resume_training(spark: SparkSession, root: str, run_id: str | None = None, e
 
     ``saved`` names the output folder of an earlier training job; its
     checkpoints are then read instead of the checkpoint tables. An image run
-    still short of its target after ``seconds`` stops again at an epoch's end.
+    more than ``most_epochs`` short of its target stops again on the way.
     """
     from gradeline.operators import checkpoints as ck
     from gradeline.plans.checkpoints import restore_checkpoint
@@ -263,7 +265,8 @@ def resume_training(spark: SparkSession, root: str, run_id: str | None = None, e
         examples = image_examples(spark, root)
     run.update(run_id=new_id, lr=spec.lr, epochs=target, parent_run_id=run_id)
     result = tr.fit(spark, examples, specs, {new_id: state}, f"{out}/work", start_epoch=epoch,
-                    save={new_id: _save_rule(run)}, seconds=seconds)
+                    save={new_id: _save_rule(run)},
+                    most_epochs=most_epochs if spec.model == "mlp" else None)
     metrics = _write_outputs(spark, out, result, [run])
     return metrics.select("run_id", F.lit(run_id).alias("parent_run_id"), F.lit(epoch).alias("resumed_from"),
                           "epoch", "split", "n", "loss", "accuracy")

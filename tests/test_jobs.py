@@ -23,13 +23,13 @@ def test_a_stopped_image_run_resumes_to_the_unbroken_result(spark, tmp_path):
     root = data_dir("sf0.001")
     run = read_table(spark, root, "training_runs").filter("model = 'mlp' and epochs <= 20").first()
     whole, part = str(tmp_path / "whole"), str(tmp_path / "part")
-    unbroken = training.fit_mlp(spark, root, run["run_id"], out=whole, seconds=None)
+    unbroken = training.fit_mlp(spark, root, run["run_id"], out=whole, most_epochs=None)
     assert unbroken.agg(F.max("epoch")).first()[0] == run["epochs"]
-    training.fit_mlp(spark, root, run["run_id"], out=part, seconds=0.0)
+    training.fit_mlp(spark, root, run["run_id"], out=part, most_epochs=1)
     events = spark.read.parquet(f"{part}/run_events")
     assert events.filter("kind = 'finished'").isEmpty() and events.filter("kind = 'stopped'").first()["epoch"] == 1
     assert events.agg(F.min("ts")).first()[0].year > 2020
-    resumed = training.resume_training(spark, root, run["run_id"], out=str(tmp_path / "rest"), saved=part, seconds=None)
+    resumed = training.resume_training(spark, root, run["run_id"], out=str(tmp_path / "rest"), saved=part, most_epochs=None)
     assert resumed.first()["resumed_from"] == 1
     last = [store.read_tensors(spark, f"{x}/checkpoints").filter(F.col("epoch") == run["epochs"]).orderBy("layer", "kind", "i")
             .select("value").collect() for x in (whole, str(tmp_path / "rest"))]

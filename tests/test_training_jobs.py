@@ -36,7 +36,7 @@ def test_flower_runs_are_complete_and_report_rows_set_aside(spark, tmp_path):
 
 def test_image_runs_score_every_example(spark, tmp_path):
     root, out = data_dir(ROOT), str(tmp_path / "out")
-    rows = training.train_image_classifier(spark, root, out, seconds=0.2).collect()
+    rows = training.train_image_classifier(spark, root, out, most_epochs=5).collect()
     counts = {r["split"]: r["count"] for r in training.image_examples(spark, root).groupBy("split").count().collect()}
     assert {r["run_id"] for r in rows} == set(_runs(spark, "mlp"))
     assert all(r["n"] == counts["val" if r["split"] == "test" else "train"] for r in rows)
@@ -47,6 +47,26 @@ def test_image_runs_score_every_example(spark, tmp_path):
     assert right.keys() == tested.keys() and all(abs(right[k] - tested[k]) < 1e-9 for k in right)
 
 
+def test_networks_learn_the_classes_from_most_seeds(spark, tmp_path):
+    specs = {f"n{s}": training.tr.RunSpec(f"n{s}", "mlp", s, 0.001, 64, 60, [3072, 8, 10], eval_every=60, classes=10)
+             for s in range(10)}
+    images = training.image_examples(spark, data_dir("sf0.1"))
+    result = training.tr.fit(spark, images, specs, None, str(tmp_path), save=dict.fromkeys(specs, False), log_batches=False)
+    tested = result.metrics.filter("split = 'val' and epoch = 60").collect()
+    assert len(tested) == 10 and sum(r["accuracy"] > 30 for r in tested) >= 5
+
+
+def test_only_runs_beyond_the_limit_stop_early(spark, tmp_path):
+    root, runs = data_dir(ROOT), _runs(spark, "mlp")
+    rows = training.train_image_classifier(spark, root, str(tmp_path), most_epochs=21).collect()
+    every = {r: run["eval_every"] for r, run in runs.items()}
+    last = {r: run["epochs"] if run["epochs"] <= 21 else 21 - 21 % every[r] for r, run in runs.items()}
+    expected = {(r, e, s) for r in runs for e in [*range(every[r], last[r], every[r]), last[r]] for s in ("train", "test")}
+    assert {(r["run_id"], r["epoch"], r["split"]) for r in rows} == expected and len(rows) == len(expected)
+    ended = spark.read.parquet(f"{tmp_path}/run_events").groupBy("run_id").agg(F.max_by("kind", "seq").alias("kind")).collect()
+    assert {r["run_id"]: r["kind"] for r in ended} == {r: "finished" if run["epochs"] <= 21 else "stopped" for r, run in runs.items()}
+
+
 def test_a_fitted_unit_has_the_loss_that_its_weights_give(spark):
     root = data_dir(ROOT)
     run = _runs(spark, "logistic")[min(_runs(spark, "logistic"))]
