@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.operators import evaluation as ev
+from gradeline.operators import full_batch
+from gradeline.operators import images as im
 from gradeline.operators import models as md
 from gradeline.operators import saved_models as sv
 from gradeline.operators import scoring as sc
 from gradeline.operators.flowers import class_dictionary, class_labels
+from gradeline.operators.training import unflatten
 from gradeline.plans.images import IMAGE_ROOT, labelled_examples
 from gradeline.session import scratch_path
 from gradeline.sources.tables import read_table
 
 # Values of one image: 32 x 32 pixels in three colours.
 IMAGE_VALUES = 3072
+# Hidden units of the network that learns from all training images together, and its L-BFGS steps.
+HIDDEN_UNITS, FIT_ROUNDS = 32, 25
 
 
 def _model(spark, root, run_id, epoch):
@@ -93,3 +98,26 @@ def evaluate_image_checkpoints(spark: SparkSession, root: str, out: str | None =
     return spark.read.parquet(f"{out}/confusion").groupBy("run_id", "epoch", "split").agg(
         F.sum("n").alias("n"), F.try_divide(F.sum("loss"), F.sum("n")).alias("loss"),
         F.try_divide(right * F.lit(100.0), F.sum("n")).alias("accuracy"))
+
+
+def classify_images(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT, out: str | None = None) -> DataFrame:
+    """The most likely class of every 32x32 image, from a network that learned from all training images together.
+
+    An image needs no class folder to be classified; ``label`` is null for those that
+    aren't filed as ``{split}/{class}/{file}``. Pixels are decoded once, into ``out``.
+    """
+    out = out or scratch_path(spark, "image-pixels")
+    classes = class_dictionary(read_table(spark, root, "class_names"), "images")
+    fits = (F.col("height") == im.IMAGE_SIZE) & (F.col("width") == im.IMAGE_SIZE) & F.col("n_channels").isin(1, 3, 4)
+    placed = im.placed(read_table(spark, root, "image_objects").filter(fits), classes, image_root)
+    im.normalize_pixels(placed, keep=["origin", "split", "label"]).write.parquet(out)
+    images = spark.read.parquet(out)
+    train = images.filter("split = 'train' and label is not null").select(F.col("pixels").alias("features"), "label")
+    widths = [IMAGE_VALUES, HIDDEN_UNITS, max(class_labels(classes), default=0) + 1]
+    fitted = full_batch.fit_network(train, widths, rounds=FIT_ROUNDS)
+    layers = [md.Layer(w, b) for w, b in unflatten(fitted, widths)]
+    scored = sc.classify_argmax(sc.score_mlp(images, layers, output_relu=False, keep=["origin", "label"]))
+    top = F.array_max("outputs")
+    p = 1 / F.aggregate("outputs", F.lit(0.0), lambda total, x: total + F.exp(x - top))
+    names = F.broadcast(classes.select(F.col("label").alias("prediction"), "class_name"))
+    return scored.withColumn("p", p).join(names, "prediction", "left").select("origin", "label", "prediction", "class_name", "p")
