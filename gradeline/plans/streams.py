@@ -20,6 +20,12 @@ def stream_epoch_losses(spark: SparkSession, root: str) -> DataFrame:
     return st.stream_epoch_losses(spark, root, f"{base}/sink", f"{base}/checkpoint")
 
 
+def stream_silent_runs(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
+    """Each silence of a run that hadn't ended, reported from the event stream."""
+    base = scratch_path(spark, "silent-runs")
+    return st.stream_silent_runs(spark, root, f"{base}/sink", f"{base}/checkpoint", seconds)
+
+
 def stream_run_errors(spark: SparkSession, root: str) -> DataFrame:
     """Failed runs' error events emitted from the stream into a Parquet sink."""
     base = scratch_path(spark, "run-errors")

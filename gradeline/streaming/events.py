@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.session import qualified
+from gradeline.streaming import keyed_state
 
 STATUS_OF_KIND = {"started": "training", "paused": "paused", "checkpoint_loaded": "paused",
                   "stopped": "idle", "finished": "idle", "error": "idle"}
@@ -156,12 +157,6 @@ def run_status_stream(spark: SparkSession, root: str, table: str, checkpoint: st
     return out.drop("_batch") if out is not None else None
 
 
-def epoch_loss_stream(events: DataFrame) -> DataFrame:
-    """Distinct (run_id, seq) epoch_done events with epoch, loss and ts."""
-    done = events.filter(F.col("kind") == "epoch_done").dropDuplicates(["run_id", "seq"])
-    return done.select("run_id", "seq", "epoch", "loss", "ts")
-
-
 def first_line(message: F.Column) -> F.Column:
     """Text up to the first line break (the whole text without one; null stays null)."""
     return F.regexp_extract(message, r"^([^\r\n]*)", 1)
@@ -182,12 +177,27 @@ def stream_to_parquet(df: DataFrame, sink: str, checkpoint: str) -> DataFrame:
 
 def stream_epoch_losses(spark: SparkSession, root: str, sink: str, checkpoint: str,
                         max_files: int | None = None) -> DataFrame:
-    """Each run's epoch losses as they arrive, without duplicates, in a Parquet sink.
+    """Each run's epoch losses as they arrive, once each, in a Parquet sink.
+
+    Late events are emitted too, so nothing is ever forgotten; the state stays
+    small because it holds ranges of sequence numbers.
+    """
+    losses = keyed_state.first_arrivals(event_stream(spark, root, max_files=max_files), F.col("kind") == "epoch_done",
+                                        ["epoch", "loss", "ts"])
+    with keyed_state.own_state(spark):
+        return stream_to_parquet(losses, sink, checkpoint)
+
+
+def stream_silent_runs(spark: SparkSession, root: str, sink: str, checkpoint: str, seconds: int = 60,
+                       max_files: int | None = None) -> DataFrame:
+    """Each time that a run fell silent for more than ``seconds`` without having ended.
 
-    De-duplication state holds the (run_id, seq) keys of epoch_done events
-    only; no watermark is set because late events must still be emitted.
+    The sink holds what each batch changed. A late event that fills a gap takes the silence back.
     """
-    return stream_to_parquet(epoch_loss_stream(event_stream(spark, root, max_files=max_files)), sink, checkpoint)
+    changes = keyed_state.silence_changes(event_stream(spark, root, max_files=max_files), seconds)
+    with keyed_state.own_state(spark):
+        found = stream_to_parquet(changes, sink, checkpoint)
+    return keyed_state.silent_runs(found, seconds, ["finished", "stopped", "error"])
 
 
 def stream_run_errors(spark: SparkSession, root: str, sink: str, checkpoint: str,

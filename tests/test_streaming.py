@@ -6,12 +6,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gradeline.operators import runs as rn
+from gradeline.plans import reference_sql
 from gradeline.streaming import events as st
+from gradeline.streaming import keyed_state
 
-from .conftest import data_dir, rows_of_spark
+from .conftest import assert_same, data_dir, duck, rows_of_spark
 
 
 def _write(df, path):
@@ -57,6 +60,62 @@ def test_epoch_loss_stream_no_duplicates_after_restart(spark):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_silences_do_not_depend_on_arrival(spark):
+    _, folder = _pieces(spark)
+    base = tempfile.mkdtemp(prefix="silent-")
+    st.stream_silent_runs(spark, folder, f"{base}/s", f"{base}/c", max_files=1)
+    _add_repeats(spark.read.parquet(os.path.join(data_dir("sf0.01"), "run_events.parquet")), folder)
+    got = st.stream_silent_runs(spark, folder, f"{base}/s", f"{base}/c", max_files=1)
+    assert got.count() > 0
+    assert_same(got, duck(data_dir("sf0.01")), reference_sql("stream_silent_runs"))
+
+
+def test_a_late_event_takes_a_silence_back(spark):
+    # made-up events: seconds, number and kind
+    def write(name, rows):
+        events = spark.createDataFrame(rows, "run_id string, s double, seq long, kind string")
+        _write(events.select("run_id", "seq", F.timestamp_seconds("s").alias("ts"), "kind"), os.path.join(folder, f"run_events_{name}.parquet"))
+
+    folder, base = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="silent-")
+    found = lambda: sorted((r["run_id"], r["silent_since"].timestamp(), r["last_seq"], r["last_kind"]) for r in
+                           st.stream_silent_runs(spark, folder, f"{base}/s", f"{base}/c").collect())
+    write(0, [("a", 0.0, 1, "started"), ("a", 100.0, 3, "paused"), ("b", 0.0, 1, "started"), ("b", 60.0, 2, "finished"), ("c", 160.0, 1, "started")])
+    assert found() == [("a", 0.0, 1, "started")]
+    write(1, [("a", 50.0, 2, "epoch_done"), ("c", 160.000001, 2, "started"), ("b", 60.0, 2, "finished")])
+    assert found() == [("a", 100.0, 3, "paused")]
+    write(2, [("a", 100.0, 4, "epoch_done"), ("a", 300.0, 5, "stopped"), ("c", 300.0, 3, "started")])
+    assert found() == [("a", 100.0, 4, "epoch_done"), ("c", 160.000001, 2, "started")]
+    # Events before a stretch that join it one by one leave no silence.
+    for k, second in enumerate((250.0, 200.0)):
+        write(3 + k, [("c", second, 10 + k, "epoch_done")])
+        found()
+    assert found() == [("a", 100.0, 4, "epoch_done")]
+
+
+def test_numbers_before_known_ranges_pass_once(spark):
+    # made-up events that arrive from last to first
+    folder, base = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="losses-")
+    for k, seq in enumerate((30, 31, 20, 5, 4, 4, 19, 30)):
+        row = spark.createDataFrame([("a", seq, "epoch_done", k, None if k % 2 else float("nan"))],
+                                    "run_id string, seq long, kind string, epoch int, loss double")
+        _write(row.withColumn("ts", F.timestamp_micros(F.lit(1_234_567))), os.path.join(folder, f"run_events_{k}.parquet"))
+        got = st.stream_epoch_losses(spark, folder, f"{base}/s", f"{base}/c", max_files=1).orderBy("epoch").collect()
+    assert [(r["seq"], r["epoch"], r["loss"] is None) for r in got] == [
+        (30, 0, False), (31, 1, True), (20, 2, False), (5, 3, True), (4, 4, False), (19, 6, False)]
+    assert all(r["ts"].microsecond == 234567 for r in got)
+
+
+def test_numbers_without_gaps_are_one_range():
+    rng = np.random.default_rng(1)
+    firsts = lasts = np.zeros(0, dtype=np.int64)
+    numbers = rng.permutation(500)
+    for k, part in enumerate(np.split(numbers, 50)):
+        firsts, lasts = keyed_state.add_to_ranges(firsts, lasts, np.sort(part))
+        held = [x for a, b in zip(firsts, lasts, strict=True) for x in range(a, b + 1)]
+        assert held == sorted(numbers[:10 * (k + 1)])
+    assert (firsts.tolist(), lasts.tolist()) == ([0], [499])
+
+
 def test_error_stream_restart(spark):
     src, folder = _pieces(spark)
     base = tempfile.mkdtemp(prefix="errors-")
