@@ -59,21 +59,28 @@ def split_point(n: int, fraction) -> int:
     return int(Fraction(n) * Fraction(str(fraction)))
 
 
-def rank_by_value(df: DataFrame, col: str, by: list[str] | None = None, bucket_bits: int = 12,
+def _bounds_up_to(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, found by halving."""
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    held = F.array(*[F.lit(b).cast("bigint") for b in bounds])
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0),
+                       lambda n, step: n + F.when(F.get(held, n + step - 1) <= value, step).otherwise(0))
+
+
+def rank_by_value(df: DataFrame, col: str, by: list[str] | None = None, buckets: int = 1024,
                   out: str = "pos") -> DataFrame:
     """0-based rank by an integer column within ``by``, gap-free, without a global window.
 
-    Buckets are equal-width slices of the column's range (min and max are one
-    small aggregate); ties keep the value order, so ``col`` should be unique.
+    Buckets lie between quantiles of the column, which one aggregate estimates, so
+    they hold about as many rows each, wherever the values lie; ties
+    keep the value order, so ``col`` should be unique.
     """
     by = list(by or [])
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if stats["lo"] is None:
+    shares = [k / buckets for k in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(F.col(col).cast("bigint"), shares, 10 * buckets)).first()[0]
+    if bounds is None:
         return df.withColumn(out, F.lit(None).cast("bigint"))
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    nb = 1 << bucket_bits
-    width = max(1, -(-(hi - lo + 1) // nb))
-    b = df.withColumn("_bucket", F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    b = df.withColumn("_bucket", _bounds_up_to(F.col(col), sorted(set(bounds))))
     offsets = _bucket_offsets(b, by, "_bucket")
     w = Window.partitionBy(*by, "_bucket").orderBy(F.col(col))
     ranked = b.withColumn("_r", F.row_number().over(w) - F.lit(1))

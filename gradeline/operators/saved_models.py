@@ -17,6 +17,8 @@ from gradeline.operators.scoring import mlp_forward
 from gradeline.operators.training import row_losses
 
 IMAGES_PER_BLOCK = 2048
+# Examples in a block, models in a pack, and examples multiplied at a time for logistic units.
+EXAMPLES_PER_BLOCK, UNITS_PER_PACK, ROWS = 200_000, 2_000, 1_000
 PARAMETERS_PER_BLOCK = 8_000_000
 COUNTS_SCHEMA = "run_id string, epoch int, split string, label int, prediction int, n bigint, loss double"
 
@@ -76,3 +78,56 @@ def confusion_of_models(images: DataFrame, tensors: DataFrame, models: DataFrame
 
     found = left.groupBy("block", "pack").cogroup(right.groupBy("block", "pack")).applyInArrow(score, COUNTS_SCHEMA)
     return found.groupBy("run_id", "epoch", "split", "label", "prediction").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"))
+
+
+def complete_units(tensors: DataFrame, width: int) -> DataFrame:
+    """Parameters of each run's latest logistic checkpoint that has all ``width`` weights and the bias.
+
+    One row per parameter: run_id, epoch, kind, i, and value, m, v in double with their step.
+    """
+    ours = (F.col("layer") == 0) & (((F.col("kind") == "w") & F.col("i").between(0, width - 1)) |
+                                    ((F.col("kind") == "b") & (F.col("i") == 0)))
+    saved = tensors.filter(ours & (F.size("value") > 0))
+    latest = (saved.groupBy("run_id", "epoch").agg(F.count_distinct("kind", "i").alias("n")).filter(F.col("n") == width + 1)
+              .groupBy("run_id").agg(F.max("epoch").alias("epoch")))
+    first = [F.col(c)[0].cast("double").alias(c) for c in ("value", "m", "v")]
+    return saved.join(latest, ["run_id", "epoch"]).select("run_id", "epoch", "kind", "i", *first, "step")
+
+
+def gradients_of_units(examples: DataFrame, units: DataFrame, width: int) -> DataFrame:
+    """Mean gradient of every logistic unit over all examples, per parameter, with the mean loss.
+
+    ``examples`` is (features, label), ``units`` (run_id, target, unit) with the
+    weights, then the bias. Equal examples are multiplied once. Examples are dealt to
+    blocks and units to packs, and a task sees one of each.
+    """
+    counted = examples.groupBy("features", "label").agg(F.count(F.lit(1)).alias("n"))
+    blocks, packs = -(-counted.count() // EXAMPLES_PER_BLOCK) or 1, -(-units.count() // UNITS_PER_PACK) or 1
+
+    def every(n: int, name: str):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+
+    left = counted.select("*", F.pmod(F.xxhash64("features", "label"), F.lit(blocks)).cast("int").alias("block"), every(packs, "pack"))
+    right = units.select("*", F.pmod(F.xxhash64("run_id"), F.lit(packs)).cast("int").alias("pack"), every(blocks, "block"))
+
+    def score(rows: pa.Table, models: pa.Table) -> pa.Table:
+        w = np.array(models.column("unit").to_pylist(), dtype=np.float64).reshape(-1, width + 1).T
+        target, loss, sums = models.column("target").to_numpy(), np.zeros(w.shape[1]), np.zeros_like(w)
+        x = np.array(rows.column("features").to_pylist(), dtype=np.float64).reshape(-1, width)
+        x, label, n = np.hstack([x, np.ones((len(x), 1))]), rows.column("label").to_numpy(), rows.column("n").to_numpy()
+        for start in range(0, len(x), ROWS):
+            part = slice(start, start + ROWS)
+            z, y = x[part] @ w, label[part, None] == target
+            loss += n[part] @ (np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z))))
+            with np.errstate(over="ignore"):
+                sums += x[part].T @ ((1 / (1 + np.exp(-z)) - y) * n[part, None])
+        return pa.table({"run_id": models.column("run_id"), "n": pa.array([int(n.sum())] * len(loss), pa.int64()),
+                         "loss": pa.array(loss), "sums": pa.array(list(sums.T), pa.list_(pa.float64()))})
+
+    found = left.groupBy("block", "pack").cogroup(right.groupBy("block", "pack")).applyInArrow(
+        score, "run_id string, n bigint, loss double, sums array<double>")
+    total = found.groupBy("run_id").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"),
+                                        *[F.sum(F.col("sums")[k]).alias(f"g{k}") for k in range(width + 1)]).filter("n > 0")
+    each = [F.struct(F.lit("b" if k == width else "w").alias("kind"), F.lit(k % width).alias("i"), (F.col(f"g{k}") / F.col("n")).alias("grad"))
+            for k in range(width + 1)]
+    return total.select("run_id", (F.col("loss") / F.col("n")).alias("loss"), F.inline(F.array(*each)))

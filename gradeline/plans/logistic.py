@@ -14,7 +14,9 @@ from gradeline.operators import evaluation as ev
 from gradeline.operators import flowers as fl
 from gradeline.operators import models as md
 from gradeline.operators import sampling as sm
+from gradeline.operators import saved_models as sv
 from gradeline.operators import scoring as sc
+from gradeline.operators.training import ADAMW_DECAY
 from gradeline.plans.flowers import _valid
 from gradeline.sources.tables import read_table
 
@@ -89,6 +91,28 @@ def optimizer_step(spark: SparkSession, root: str, run_id=None, epoch=None) -> D
     return ev.adam_update(params, F.broadcast(grads), float(run["lr"]), ["kind", "i"])
 
 
+def step_latest_checkpoints(spark: SparkSession, root: str) -> DataFrame:
+    """One optimizer step of every logistic run's latest complete checkpoint, with the gradient over all flowers.
+
+    Parameters stay in tables and meet their gradients in a join. Rows with a NaN measure are left out.
+    """
+    width = len(fl.MEASURES)
+    runs = read_table(spark, root, "training_runs").filter("model = 'logistic' and target is not null")
+    params = sv.complete_units(read_table(spark, root, "checkpoint_tensors"), width).join(
+        runs.select("run_id", "target", "lr", "optimizer"), "run_id").checkpoint()
+    places = [F.max(F.when((F.col("kind") == kind) & (F.col("i") == i), F.col("value")))
+              for kind, i in [*(("w", k) for k in range(width)), ("b", 0)]]
+    units = params.groupBy("run_id", "target").agg(F.array(*places).alias("unit"))
+    flowers = _valid(spark, root).filter(F.forall("features", lambda x: ~F.isnan(x))).select("features", "label")
+    key = ["run_id", "kind", "i"]
+    grads = sv.gradients_of_units(flowers, units, width).checkpoint()
+    moved = [ev.adam_update(params.filter(F.col("optimizer") == name), grads, "lr", key, optimizer=name, weight_decay=ADAMW_DECAY)
+             for name in ("adam", "adamw", "sgd")]
+    after = moved[0].unionByName(moved[1]).unionByName(moved[2])
+    return after.join(params.select(*key, "epoch"), key).join(grads.select(*key, "loss"), key).select(
+        "run_id", "epoch", "kind", "i", "value", "m", "v", "step", "loss")
+
+
 def logistic_models(tensors: DataFrame) -> DataFrame:
     """One row per logistic checkpoint (run_id, epoch) with w0..w3 and b as doubles."""
     v = F.col("value")[0].cast("double")

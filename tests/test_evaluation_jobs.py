@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gradeline.functions.hashing import hash_key
 from gradeline.operators import newton, saved_models, search, synchronous
-from gradeline.plans import flowers, mlp, sampling, training
+from gradeline.operators import sampling as ranks
+from gradeline.plans import flowers, logistic, mlp, sampling, training
 from gradeline.sources.tables import read_table
 
 from .conftest import data_dir
@@ -111,3 +112,34 @@ def test_a_callers_evaluator_sees_every_trial_and_all_rows(spark):
     got = search.score_trials(trials, rows, evaluator).collect()
     assert sorted(r.trial_id for r in got) == sorted(r.trial_id for r in trials.collect())
     assert all(r.accuracy == (None if r.kernel_size == 3 else r.kernel_size) and r.layers for r in got)
+
+
+def test_a_step_of_all_runs_equals_that_of_each_alone(spark, tmp_path):
+    names = ("training_runs", "checkpoint_tensors", "class_names", "flower_samples")
+    tables = {name: read_table(spark, data_dir("sf0.001"), name) for name in names}
+    measures = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
+    tables["flower_samples"] = tables["flower_samples"].filter(" and ".join(f"not isnan({m})" for m in measures))
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    root = str(tmp_path)
+    runs = {r["run_id"]: r for r in tables["training_runs"].collect()}
+    rows = logistic.step_latest_checkpoints(spark, root).collect()
+    assert rows and len({(r["run_id"], r["kind"], r["i"]) for r in rows}) == len(rows)
+    for run_id in {r["run_id"] for r in rows if runs[r["run_id"]]["optimizer"] == "adam"}:
+        ours = {(r["kind"], r["i"]): r for r in rows if r["run_id"] == run_id}
+        alone = logistic.optimizer_step(spark, root, run_id, next(iter(ours.values()))["epoch"]).collect()
+        assert len(alone) == len(ours) == 5
+        assert all(abs(r[c] - ours[r["kind"], r["i"]][c]) < 1e-9 for r in alone for c in ("value", "m", "v", "step"))
+    spark.createDataFrame([], tables["flower_samples"].schema).write.mode("overwrite").parquet(f"{root}/flower_samples.parquet")
+    assert logistic.step_latest_checkpoints(spark, root).count() == 0
+
+
+def test_one_outlying_id_fills_no_bucket(spark):
+    ids = [*range(0, 20_000, 2), 10 ** 15, -(10 ** 15)]
+    df = spark.createDataFrame([(i,) for i in ids], "sample_id long").repartition(4)
+    ranked = ranks.rank_by_value(df, "sample_id", buckets=64).collect()
+    assert [r["sample_id"] for r in sorted(ranked, key=lambda r: r["pos"])] == sorted(ids)
+    assert sorted(r["pos"] for r in ranked) == list(range(len(ids)))
+    bounds = df.agg(F.percentile_approx("sample_id", [k / 64 for k in range(1, 64)], 640)).first()[0]
+    sizes = df.groupBy(ranks._bounds_up_to(F.col("sample_id"), bounds)).count().collect()
+    assert max(r["count"] for r in sizes) < 2 * len(ids) / 64
