@@ -88,6 +88,7 @@ JOBS = {
     "evaluate_trials": training.evaluate_trials,
     "architecture_search": training.architecture_search,
     "checkpoint_weight_drift": checkpoints.checkpoint_weight_drift,
+    "suggest_next_trials": search.suggest_next_trials,
     "classify_images": mlp.classify_images,
     "stream_silent_runs": streams.stream_silent_runs,
     "step_latest_checkpoints": logistic.step_latest_checkpoints,

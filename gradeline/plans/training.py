@@ -323,21 +323,18 @@ def architecture_search(spark: SparkSession, root: str, rounds: int = 2, per_rou
     """Rounds of sample -> train and score -> reweight; returns every trial with the best ranked first.
 
     Each round draws ``per_round`` trials from the current weights, trains
-    them together, and reweights the space by value frequency among the
-    ``top_k`` best trials so far (cross-entropy method).
+    them together, and reweights the space by value frequency, and the
+    learning rate by its spread, among the ``top_k`` best trials so far
+    (cross-entropy method).
     """
     from gradeline.operators import search as sr
     space = read_table(spark, root, "search_space")
-    weights = space
     scored = None
     for rnd in range(rounds):
-        drawn = sr.sample_trials(spark, weights, per_round, seed + rnd, first_id=rnd * per_round) \
-            .withColumn("round", F.lit(rnd))
+        drawn = (sr.sample_trials(spark, space, per_round, seed).withColumn("round", F.lit(0)) if scored is None
+                 else sr.suggest_trials(scored, space, per_round, top_k, seed + rnd))
         got = evaluate_trial_settings(spark, root, drawn, epochs).checkpoint(eager=True)
         scored = got if scored is None else scored.unionByName(got)
-        new = sr.update_search_space(scored, space, top_k).select("dimension", "value", "weight")
-        lr_rows = space.filter(F.col("dimension") == "learning_rate").select("dimension", "value", "weight")
-        weights = new.unionByName(lr_rows).checkpoint(eager=True)
     from pyspark.sql import Window
     order = [F.desc_nulls_last("accuracy"), F.asc("trial_id")]
     return scored.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
