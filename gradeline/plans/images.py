@@ -13,6 +13,7 @@ from gradeline.operators import images as im
 from gradeline.operators.flowers import class_dictionary
 from gradeline.operators.sampling import rank_sorted
 from gradeline.session import scratch_path
+from gradeline.sources.files import list_files
 from gradeline.sources.images import write_png_tree
 from gradeline.sources.tables import read_table
 
@@ -106,13 +107,32 @@ def decode_labels(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT)
     return kept.join(F.broadcast(classes), "label", "left").select("origin", "label", "class_name")
 
 
+def _export_rows(spark: SparkSession, root: str, image_root: str) -> DataFrame:
+    """Usable images with the class name and number that their exported file gets."""
+    classes = class_dictionary(read_table(spark, root, "class_names"), "images")
+    kept = kept_images(spark, root, image_root).select("origin", "split", "label", "height", "width",
+                                                       "n_channels", "data")
+    return rank_sorted(kept, ["split", "label"], "origin").join(F.broadcast(classes), "label", "inner")
+
+
 def export_image_folder(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT,
                         out: str | None = None) -> DataFrame:
     """Write usable images as ``{split}/{class_name}/{idx}.png`` on executors; return the manifest."""
     out = out or scratch_path(spark, "image-export")
-    classes = class_dictionary(read_table(spark, root, "class_names"), "images")
-    kept = kept_images(spark, root, image_root).select("origin", "split", "label", "height", "width",
-                                                       "n_channels", "data")
-    ranked = rank_sorted(kept, ["split", "label"], "origin").join(F.broadcast(classes), "label", "inner")
-    manifest = write_png_tree(ranked, out)
-    return manifest.checkpoint(eager=True)
+    return write_png_tree(_export_rows(spark, root, image_root), out).checkpoint(eager=True)
+
+
+def finish_image_export(spark: SparkSession, root: str, out: str, image_root: str = IMAGE_ROOT) -> DataFrame:
+    """Write the images that an export to ``out`` lacks, and list all files there.
+
+    Files are ``kept`` if the export has them, ``written`` if they were missing, and ``stray`` if they don't belong.
+    Those already there are neither read nor changed, so a second run writes nothing.
+    """
+    path = F.concat_ws("/", "split", "class_name", F.concat("idx", F.lit(".png")))
+    export = _export_rows(spark, root, image_root).withColumn("path", path)
+    here = list_files(spark, out).select("path")
+    written = write_png_tree(export.join(here, "path", "left_anti"), out).checkpoint(eager=True)
+    of_export = export.select("path", "split", "class_name", "idx", F.lit("kept").alias("status"))
+    before = here.join(of_export, "path", "left").withColumn("status", F.coalesce("status", F.lit("stray")))
+    columns = ["path", "status", "split", "class_name", "idx"]
+    return before.select(columns).unionByName(written.withColumn("status", F.lit("written")).select(columns))

@@ -7,12 +7,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gradeline.operators.images import rgb_bytes
 from gradeline.session import qualified
+from gradeline.sources.files import open_filesystem
 
 MANIFEST_SCHEMA = StructType([
     StructField("split", StringType()), StructField("class_name", StringType()),
@@ -37,12 +37,6 @@ def png_rgb(rgb: bytes, height: int, width: int) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw, 6)) + chunk(b"IEND", b"")
 
 
-def _filesystem(root: str):
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
-
-
 def write_png_tree(images: DataFrame, root: str) -> DataFrame:
     """Write each row as ``{root}/{split}/{class_name}/{idx}.png`` on the executors.
 
@@ -57,7 +51,7 @@ def write_png_tree(images: DataFrame, root: str) -> DataFrame:
                               pa.field("label", pa.int32())])
 
     def run(batches):
-        fs, base = _filesystem(root)
+        fs, base = open_filesystem(root)
         made = set()
         for b in batches:
             d = b.to_pydict()
