@@ -5,18 +5,20 @@ Sources share a budget of words by weight. A source whose share would exceed
 again among the others. A source that needs 1.3 times its words takes every
 document once, and a sample of documents a second time.
 
-Within the sample each document has an inclusion probability: what its source
-still needs, as a part of the source's size. Documents are ranked by the odds
-of a random draw divided by the odds of inclusion, and taken in that order
-until the source has its words. The draw is a hash of the document's key, so
-reruns agree on any cluster.
+Within the sample each document has its own chance of inclusion, in proportion to
+its size, such that the source can expect the words that it still needs. Documents
+are ranked by the odds of a random draw divided by the odds of inclusion, and taken
+in that order until the source has its words. The draw is a hash of the document's
+key, so reruns agree on any cluster.
 
 No source is sorted as a whole. Words are summed by slices of the rank, about
 the square root of the source's documents in number, and only the slice in
 which the target falls is ordered.
 
-Null texts have size 0. Null is a source of its own, last in order. Rows that
-share a key are taken or left together. An empty table gives an empty result.
+Null and empty texts have size 0 and are taken last. Null is a source of its own, last
+in order. Rows that share key and size are taken or left together; of those that share
+only the key, ``mix_documents`` takes all as often as the one taken most. Texts count in
+full, however long. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -46,17 +48,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget:
     held = filled.rowsBetween(W.unboundedPreceding, -1)
     level = ((budget * F.sum("source_size").over(everything) - F.coalesce(F.sum("_limit").over(held), F.lit(0)))
              / (F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(held), F.lit(0))))
-    return (sizes.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
+    return (sizes.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"),
+                                         F.sum(F.col("size").cast("double") * F.col("size")).alias("squares"))
             .withColumn("_weight", F.element_at(F.array(*map(F.lit, weights)), place.cast("int")).cast("double"))
             .withColumn("_limit", (most_copies * F.col("source_size")).cast("double"))
             .withColumn("_level", level)
             .withColumn("target", F.least("_limit", F.col("_weight") * F.max("_level").over(everything)))
-            .select("source", "n_docs", "source_size", "target"))
+            .select("source", "n_docs", "source_size", "squares", "target"))
 
 
 def _rank() -> Column:
     """Odds of the draw over odds of inclusion, r, as r / (1 + r)."""
-    u, p = F.col("draw"), F.col("chance")
+    # By this scale the chances, weighted by size, add up to the missing words.
+    scale = F.col("chance") * F.col("source_size") / F.greatest("squares", F.lit(1.0))
+    u, p = F.col("draw"), F.least(F.lit(1.0), scale * F.col("size"))
     return u * (1 - p) / (u * (1 - p) + p * (1 - u))
 
 
@@ -111,6 +116,6 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents that the mix takes, with their own columns and the number of ``copies``."""
     taken = (copies(docs, key, text, source).where("copies > 0")
-             .select(F.col("doc_id").alias("_key"), F.col("source").alias("_source"), "copies").distinct())
+             .groupBy(F.col("doc_id").alias("_key"), F.col("source").alias("_source")).agg(F.max("copies").alias("copies")))
     same = F.col(key).eqNullSafe(F.col("_key")) & F.col(source).eqNullSafe(F.col("_source"))
     return docs.drop("copies").join(taken, same).drop("_key", "_source")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeline.session import checkpoint_root
+from gradeline.session import scratch_path
 
 #: Rows of a lookup side that may be sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -15,8 +13,7 @@ BROADCAST_ROWS = 100_000
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """The path of a new folder below ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return scratch_path(spark, name)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

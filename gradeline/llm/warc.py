@@ -32,12 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.llm.storage import lookup, stored
+from gradeline.session import qualified
 
 #: Payload bytes of a shard, about, and the most shards; beyond them shards grow.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 128 << 20
 MOST_SHARDS = 20_000
-#: Compressed bytes after which a shard goes on in a new file.
-ROLL_BYTES = 1 << 30
+#: Compressed bytes after which a shard goes on in a new file, a fraction of what a shard has.
+ROLL_BYTES = 16 << 20
 _SAMPLED_PER_SHARD = 50
 
 _FILE = "name string, temporary string, n_records bigint, n_bytes bigint"
@@ -109,6 +110,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
     Equal payloads of at least ``least_bytes`` are stored once. ``date`` is the
     capture time that all records state.
     """
+    folder = qualified(pages.sparkSession, folder)
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), body.alias("payload"),
                         F.sha1(body).alias("digest"))
@@ -141,7 +143,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
     original = F.when(F.col("original") < F.col("key"), F.col("original")).alias("original")
     ordered = (rows.join(lookup(stored(firsts.drop("last"), "originals")), "digest", "left")
                .select(shard("key").alias("shard"), "key", "url", "payload", original)
-               .repartition("shard").sortWithinPartitions("shard", "key", "url", "payload"))
+               .repartitionById(len(bounds) + 1, F.col("shard")).sortWithinPartitions("shard", "key", "url", "payload"))
     manifest = stored(ordered.mapInArrow(write, _FILE), "manifest")
     manifest.mapInArrow(lambda batches: _rename(batches, folder), _FILE).write.format("noop").mode("overwrite").save()
     return manifest.drop("temporary")
