@@ -7,11 +7,13 @@ stand for a licence text, a file header or a plain statement.
 
 Sentences whose wording varies are known by patterns, and statements by a verb
 such as "licensed under" or an SPDX tag before the name of one or more licences.
-Versions are told apart; a family named without a version is given without one.
+Versions are told apart; a family named without a version is given without one. What
+a whole licence text says of other licences, or of how to apply it, is no statement.
 
 A sentence may be wrapped over lines; lines that are no part of a known
-sentence are also looked up alone. Null and empty texts have no licence. Rows
-are independent: repeated rows get equal results.
+sentence are also looked up alone. Null and empty texts have no licence. Texts are read
+whole, however long. Rows are independent: repeated rows get equal results, and
+an empty table gives none.
 """
 
 from __future__ import annotations
@@ -54,6 +56,11 @@ PATTERNS = {
     "gpl-2.0-grant": _PUBLISHED.format("", "2"),
     "gpl-grant": _PUBLISHED.format("", "3"),
     "gpl-hope": r"distributed in the hope that it will be useful but without any warranty",
+    "gpl-1.0-title": r"^gnu general public license version 1 february 1989",
+    "lgpl-2.0-title": r"^gnu library general public license version 2 june 1991",
+    "mpl-2.0-title": r"^mozilla public license version 2 0$",
+    "mpl-1.1-title": r"^mozilla public license version 1 1$",
+    "cc0-1.0-title": r"^cc0 1 0 universal$",
     "gpl-2.0-title": r"^gnu general public license version 2 june 1991",
     "gpl-3.0-title": r"^gnu general public license version 3 29 june 2007",
     "lgpl-2.1-title": r"^gnu lesser general public license version 2 1 february 1999",
@@ -65,7 +72,19 @@ PATTERNS = {
     "unlicense-grant": r"^this is free and unencumbered software released into the public domain",
     "zlib-grant": r"^permission is granted to anyone to use this software for any purpose including commercial applications and to alter it",
     "boost-grant": r"^permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying",
+    # Last sentences of whole licence texts.
+    "text-end": "^(?:" + "|".join((
+        r"but first please read https? www gnu org", r"that s all there is to it",
+        r"if this is what you want to do use the gnu (?:lesser|library) general public license instead of this license",
+        r"for more information on this and how to apply and follow the gnu agpl",
+        r"if the library as you received it specifies that a proxy can decide",
+        r"see the license for the specific language governing permissions and limitations under the license",
+        r"this source code form is incompatible with secondary licenses",
+        r"you should use the text of this exhibit a rather than the text found in the original code",
+        r"affirmer understands and acknowledges that creative commons is not a party to this document")) + ")",
 }
+#: A whole licence text among sentence identifiers: all that follows its title is part of it.
+_WHOLE = r",([^,]+-title),(?:(?![^,]*-title,)[^,]+,)*?text-end(?=,)"
 
 
 def _versions(licence: str, name: str, *versions: str) -> dict[str, str]:
@@ -119,7 +138,8 @@ RULES = (
     ("BSD-4-Clause", "text", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse")),
     ("BSD-3-Clause", "text", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", "text", ("bsd-grant", "bsd-source", "bsd-binary")),
-    *((name, "text", (f"{name.lower()}-title",)) for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "Apache-2.0")),
+    *((name, "text", (f"{name.lower()}-title",)) for name in (
+        "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "Apache-2.0", "MPL-1.1", "MPL-2.0", "CC0-1.0")),
     ("ISC", "text", ("isc-grant",)),
     ("0BSD", "text", ("0bsd-grant",)),
     ("Unlicense", "text", ("unlicense-grant",)),
@@ -193,7 +213,8 @@ def license_matches(ids: Column, rules: tuple = RULES) -> Column:
     match = "array<struct<license:string,evidence:string>>"
     tried = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(kind).alias("evidence"),
                                F.lit("," + ",".join(sequence) + ",").alias("sequence")) for name, kind, sequence in rules))
-    start = F.struct(F.concat(F.lit(","), F.array_join(ids, ","), F.lit(",")).alias("left"), F.array().cast(match).alias("found"))
+    joined = F.regexp_replace(F.concat(F.lit(","), F.array_join(ids, ","), F.lit(",")), _WHOLE, ",$1")
+    start = F.struct(joined.alias("left"), F.array().cast(match).alias("found"))
 
     def apply(state: Column, rule: Column) -> Column:
         return F.when(F.contains(state["left"], rule["sequence"]), F.struct(
