@@ -8,9 +8,11 @@ candidates. Candidates are linked only if their weighted Jaccard similarity,
 computed over all their shingles, is 0.8 or more. Classes are the connected
 components of these links.
 
-Document frequencies are counted over all documents in a table of fixed size
-that shingles hash into. Rarity moves a weight by a quarter at most, so a large
-group of near copies doesn't make its own shared text unimportant.
+Document frequencies are exact for shingles that one document in a hundred or more
+holds, of which there can't be many; all others are rare. A first count of shingles by
+hash finds the few that can be so common, a second one counts these. Rarity moves a
+weight by a quarter at most, so a large group of near copies doesn't make its own
+shared text unimportant.
 
 Exact copies are grouped before all this and never compared. A band's bucket is
 first joined around one central member, the one that shares most buckets, in
@@ -19,7 +21,8 @@ copies without comparing all its pairs. Members that are still in different part
 are then all compared with each other, in blocks that tasks share out.
 
 A null text is in a class of its own. Texts without words are only grouped with
-exact copies. Texts of under five words are one shingle. The id of a class is
+exact copies. Texts of under five words are one shingle. Texts are compared whole, however
+long. Without documents there are no classes. The id of a class is
 its smallest document id; further columns and repeated rows don't matter.
 """
 
@@ -40,10 +43,10 @@ from gradeline.llm.text import PLAIN_WORDS, mix, raw_text, runs, slices, split_w
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 14, 4
-#: Size of the table of document frequencies.
-BUCKETS = 1 << 16
-#: How much more a shingle found in one document weighs than one found in all.
-RARITY = 0.25
+#: Part of the documents that hold a common shingle, and how much more a rare one weighs than one found in all.
+COMMON, RARITY = 0.01, 0.25
+#: Size of the table that finds shingles which may be common.
+BUCKETS = 1 << 17
 #: Candidates are compared in full if their draws agree this often; it is over three deviations below 0.8.
 LIKELY = 0.6
 #: About how many members of a bucket, and bytes of their shingles, a task compares with as many others at once.
@@ -77,31 +80,50 @@ def shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
-def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """For each bucket, the weight factor of its shingles, from counts over all documents."""
+def _counted(docs: DataFrame, text: str, kept: np.ndarray | None) -> DataFrame:
+    """Documents with a shingle of each bucket (``item`` -1: all documents), or with each shingle of the ``kept`` buckets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(BUCKETS, np.int64), 0
+        rows, total = 0, np.zeros(BUCKETS, np.int64)
         for part in slices(batches, "text"):
             rows += part.num_rows
-            found = [s for s, _ in shingles(part.column("text"))]
-            total += np.bincount((np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"bucket": np.append(used, -1).astype(np.int32), "n": np.append(total[used], rows)})
-
-    counted = (docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(count, "bucket int, n bigint")
-               .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    buckets, n = counted["bucket"].to_numpy(), counted["n"].to_numpy()
-    documents = max(1, int(n[buckets == -1].sum()))
-    frequency = np.ones(BUCKETS)
-    frequency[buckets[buckets >= 0]] = n[buckets >= 0]
-    rarity = np.log((documents + 1) / np.minimum(frequency, documents)) / np.log(documents + 1)
-    return (1 + RARITY * rarity).astype(np.float32)
-
-
-def weights(found: np.ndarray, times: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Weight of each shingle: damped count times rarity."""
-    return ((1 + np.log(times)) * rarity[(found % np.uint64(BUCKETS)).astype(np.int64)]).astype(np.float32)
+            found = np.concatenate([s for s, _ in shingles(part.column("text"))])
+            bucket = (found % np.uint64(BUCKETS)).astype(np.int64)
+            if kept is None:
+                total += np.bincount(bucket, minlength=BUCKETS)
+            else:
+                here, n = np.unique(found[kept[bucket]], return_counts=True)
+                yield pa.record_batch({"item": here.view(np.int64), "n": n})
+        if kept is None:
+            used = np.flatnonzero(total)
+            yield pa.record_batch({"item": np.append(used, -1), "n": np.append(total[used], rows)})
+
+    return (docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(count, "item bigint, n bigint")
+            .groupBy("item").agg(F.sum("n").alias("n")))
+
+
+def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Common shingles, sorted, and the factor by which each weighs less than a rare one."""
+    counted = _counted(docs, text, None).toArrow()
+    bucket, n = counted["item"].to_numpy(), counted["n"].to_numpy()
+    documents = int(n[bucket == -1].sum())
+    least = max(2.0, COMMON * documents)
+    kept = np.zeros(BUCKETS, dtype=bool)
+    kept[bucket[(bucket >= 0) & (n >= least)]] = True
+    common = _counted(docs, text, kept).where(F.col("n") >= least).toArrow() if kept.any() else counted.slice(0, 0)
+    found, n = common["item"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(found)
+    rarity = np.minimum(1, np.log(documents / n[order]) / -np.log(COMMON))
+    return found[order], ((1 + RARITY * rarity) / (1 + RARITY)).astype(np.float32)
+
+
+def weights(found: np.ndarray, times: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Weight of each shingle: damped count, times a factor if it is common."""
+    weight = (1 + np.log(times)).astype(np.float32)
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], found), len(common[0]) - 1)
+        weight *= np.where(common[0][at] == found, common[1][at], np.float32(1))
+    return weight
 
 
 def draws(found: np.ndarray, weight: np.ndarray) -> np.ndarray:

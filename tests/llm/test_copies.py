@@ -51,6 +51,19 @@ def test_classes_of_copies_and_odd_texts(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_common_shingles_are_counted_exactly(spark):
+    header, rare = _text(20, 12), _text(21, 9)
+    texts = [" ".join((header if i % 3 else []) + (rare if i < 2 else []) + _text(3000 + i, 60)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found, factor = near_duplicates.document_frequencies(docs)
+    expected = next(near_duplicates.shingles(pa.array([" ".join(header)])))[0]
+    assert sorted(found) == sorted(expected)
+    assert np.allclose(factor, (1 + 0.25 * np.log(1.5) / np.log(100)) / 1.25)
+    shingles = np.append(expected, next(near_duplicates.shingles(pa.array([" ".join(rare)])))[0])
+    weight = near_duplicates.weights(shingles, np.ones(len(shingles)), (found, factor))
+    assert np.allclose(weight, np.where(np.isin(shingles, found), factor[0], 1))
+
+
 def test_a_large_group_of_near_copies_is_one_class(spark):
     base = _text(4, 300)
     rows = [(i, _changed(base, (7 * i) % 300, (11 * i + 90) % 300)) for i in range(300)] + [(1000, " ".join(_text(5, 300)))]
