@@ -51,14 +51,12 @@ def labelled_examples(spark: SparkSession, root: str, image_root: str = IMAGE_RO
 
 def ingest_image_folder(spark: SparkSession, root: str, image_root: str = IMAGE_ROOT,
                         out: str | None = None) -> DataFrame:
-    """Write labelled pixel examples partitioned by split plus a skipped-file report; return the examples."""
+    """Write labelled pixel examples partitioned by split plus every skipped file with its reason; return the examples."""
     out = out or scratch_path(spark, "image-examples")
     p, _ = _placed(spark, root, image_root)
     im.normalize_pixels(p.filter(F.col("reason") == "ok"), keep=["origin", "split", "label"]) \
         .write.mode("overwrite").partitionBy("split").parquet(f"{out}/examples")
-    p.filter(F.col("reason") != "ok").groupBy("reason").agg(
-        F.count(F.lit(1)).alias("files"), F.sort_array(F.collect_list("origin")).alias("origins")) \
-        .write.mode("overwrite").parquet(f"{out}/skipped")
+    p.filter(F.col("reason") != "ok").select("origin", "reason").write.mode("overwrite").parquet(f"{out}/skipped")
     return spark.read.parquet(f"{out}/examples").select("origin", "split", "label", "pixels")
 
 

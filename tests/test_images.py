@@ -59,7 +59,7 @@ def test_ingest_keeps_only_usable_images(spark):
     assert ex.filter(F.size("pixels") != 3072).count() == 0
     parts = sorted(p for p in os.listdir(os.path.join(out, "examples")) if p.startswith("split="))
     assert parts == ["split=test", "split=train"]
-    skipped = spark.read.parquet(os.path.join(out, "skipped")).agg(F.sum("files")).first()[0]
+    skipped = spark.read.parquet(os.path.join(out, "skipped")).count()
     assert skipped + ok == verdicts.count()
 
 
