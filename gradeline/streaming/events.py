@@ -21,12 +21,12 @@ EPOCH_KINDS = ["batch_progress", "epoch_done", "checkpoint_loaded"]
 
 
 def event_stream(spark: SparkSession, root: str, table: str = "run_events", max_files: int | None = None) -> DataFrame:
-    """A file stream over ``{root}/{table}.parquet`` and any later files of that name pattern."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A file stream over ``{root}/{table}.parquet``, a file or a folder of part files, and any later ones of that name pattern."""
+    found = f"{root.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(found).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(root)
+    return reader.parquet(found)
 
 
 def _run(query_writer, checkpoint: str):

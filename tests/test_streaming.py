@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gradeline.operators import runs as rn
-from gradeline.plans import reference_sql
+from gradeline.plans import reference_sql, streams
 from gradeline.streaming import events as st
 from gradeline.streaming import keyed_state
 
@@ -143,6 +143,18 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert rows_of_spark(st.read_versioned(spark, table)) == want
 
 
+def _as_folder(spark):
+    """The small event table as a folder of part files."""
+    src = spark.read.parquet(os.path.join(data_dir("sf0.01"), "run_events.parquet"))
+    root = tempfile.mkdtemp(prefix="events-")
+    src.repartition(3).write.parquet(os.path.join(root, "run_events.parquet"))
+    return root
+
+
+def test_losses_merge_from_a_folder_of_part_files(spark):
+    assert_same(streams.merge_epoch_losses(spark, _as_folder(spark)), duck(data_dir("sf0.01")), reference_sql("merge_epoch_losses"))
+
+
 def test_first_line_rules(spark):
     df = spark.createDataFrame([("a\nb",), ("one",), (None,), ("x\r\ny",)], "m string")
     got = [r[0] for r in df.select(F.when(F.col("m").isNotNull(), st.first_line(F.col("m")))).collect()]
