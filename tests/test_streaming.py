@@ -159,6 +159,10 @@ def test_status_of_a_folder_of_part_files(spark):
     assert_same(streams.run_status_stream(spark, _as_folder(spark)), duck(data_dir("sf0.01")), reference_sql("run_status_stream"))
 
 
+def test_epoch_losses_of_a_folder_of_part_files(spark):
+    assert_same(streams.stream_epoch_losses(spark, _as_folder(spark)), duck(data_dir("sf0.01")), reference_sql("stream_epoch_losses"))
+
+
 def test_first_line_rules(spark):
     df = spark.createDataFrame([("a\nb",), ("one",), (None,), ("x\r\ny",)], "m string")
     got = [r[0] for r in df.select(F.when(F.col("m").isNotNull(), st.first_line(F.col("m")))).collect()]
