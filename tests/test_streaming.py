@@ -167,6 +167,10 @@ def test_errors_of_a_folder_of_part_files(spark):
     assert_same(streams.stream_run_errors(spark, _as_folder(spark)), duck(data_dir("sf0.01")), reference_sql("stream_run_errors"))
 
 
+def test_silences_of_a_folder_of_part_files(spark):
+    assert_same(streams.stream_silent_runs(spark, _as_folder(spark)), duck(data_dir("sf0.01")), reference_sql("stream_silent_runs"))
+
+
 def test_first_line_rules(spark):
     df = spark.createDataFrame([("a\nb",), ("one",), (None,), ("x\r\ny",)], "m string")
     got = [r[0] for r in df.select(F.when(F.col("m").isNotNull(), st.first_line(F.col("m")))).collect()]
