@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gradeline.operators import images as im
@@ -27,6 +28,15 @@ def _expected_pixels(data: bytes, h: int, w: int, c: int) -> np.ndarray:
     return (out.reshape(-1) / 255.0).astype(np.float32)
 
 
+def test_images_are_decoded_a_few_at_a_time():
+    sizes = [(700, 700), (10, 10), (10, 10), (600, 600), (1, 1)]
+    height, width = zip(*sizes)
+    parts = list(im._few_images(pa.record_batch({"height": pa.array(height), "width": pa.array(width)})))
+    assert [p.num_rows for p in parts] == [3, 2]
+    assert [(h, w) for p in parts for h, w in zip(p["height"].to_pylist(), p["width"].to_pylist(), strict=True)] == sizes
+    assert [p.num_rows for p in im._few_images(parts[0].slice(0, 0))] == [0]
+
+
 def test_normalize_pixels_matches_numpy(spark):
     root = data_dir("odd")
     raw = {r["origin"]: r for r in spark.read.parquet(f"{root}/image_objects.parquet").collect()}
