@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,17 @@ from gradeline.functions.math import (argmax_lowest, bce_from_logit, sigmoid,
 from gradeline.operators.models import Layer
 
 
+# Rows that a task multiplies at a time.
+ROWS = 512
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in slices of at most ``ROWS``, so that their doubles take little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _lit_or_null(x):
     return F.lit(x).cast("double") if x is not None else F.lit(None).cast("double")
 
@@ -66,7 +79,7 @@ def score_mlp(df: DataFrame, layers: list[Layer], output_relu: bool = True, feat
               keep: list[str] | None = None) -> DataFrame:
     """Add ``outputs`` (array<double>) from a dense ReLU network, in Arrow batches.
 
-    Each task multiplies whole Arrow batches by the broadcast weights; the
+    Each task multiplies slices of Arrow batches by the broadcast weights; the
     model is shipped once per executor through the closure's broadcast.
     """
     spark = df.sparkSession
@@ -78,7 +91,7 @@ def score_mlp(df: DataFrame, layers: list[Layer], output_relu: bool = True, feat
 
     def run(batches):
         net = [Layer(w, b) for w, b in bc.value]
-        for batch in batches:
+        for batch in _few_rows(batches):
             x = _fixed_matrix(batch.column(features), width)
             out = mlp_forward(x, net, output_relu)
             cols = [batch.column(c) for c in keep]
@@ -153,9 +166,7 @@ def mlp_gradient_sums(df: DataFrame, layers: list[Layer], output_relu: bool = Tr
         acc = [(np.zeros_like(l.w), np.zeros_like(l.b)) for l in net]
         n = 0
         loss = 0.0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _few_rows(batches):
             x = _fixed_matrix(batch.column(features), width)
             y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
             grads, lsum = mlp_backward(x, y, net, output_relu)

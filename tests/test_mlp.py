@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,13 @@ from .conftest import data_dir
 ROOT = "sf0.01"
 
 
+def test_rows_are_scored_a_few_at_a_time():
+    batch = pa.record_batch({"i": pa.array(range(2 * sc.ROWS + 1))})
+    parts = list(sc._few_rows([batch, batch.slice(0, 0)]))
+    assert [p.num_rows for p in parts] == [sc.ROWS, sc.ROWS, 1]
+    assert pa.Table.from_batches(parts).column("i").to_pylist() == list(range(2 * sc.ROWS + 1))
+
+
 def _numpy_model(spark, root):
     tensors = read_table(spark, root, "checkpoint_tensors")
     runs = read_table(spark, root, "training_runs")
