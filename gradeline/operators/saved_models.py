@@ -12,15 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeline.operators.models import Layer
-from gradeline.operators.scoring import mlp_forward
-from gradeline.operators.training import row_losses
+from gradeline.operators.images import rgb_rows
 
-IMAGES_PER_BLOCK = 2048
+# Most images in a block, and blocks for each core when there are fewer.
+IMAGES_PER_BLOCK, TASKS_PER_CORE = 16_384, 4
+# Images and units of a layer that are multiplied at a time.
+IMAGES_AT_A_TIME, UNITS_AT_A_TIME = 512, 1_024
 # Examples in a block, models in a pack, and examples multiplied at a time for logistic units.
 EXAMPLES_PER_BLOCK, UNITS_PER_PACK, ROWS = 200_000, 2_000, 1_000
-PARAMETERS_PER_BLOCK = 8_000_000
+PARAMETERS_PER_BLOCK = 16_000_000
 COUNTS_SCHEMA = "run_id string, epoch int, split string, label int, prediction int, n bigint, loss double"
+COUNTS = pa.schema([("run_id", pa.string()), ("epoch", pa.int32()), ("split", pa.string()), ("label", pa.int32()),
+                    ("prediction", pa.int32()), ("n", pa.int64()), ("loss", pa.float64())])
 
 
 def complete_models(tensors: DataFrame, runs: DataFrame, inputs: int) -> DataFrame:
@@ -36,50 +39,80 @@ def complete_models(tensors: DataFrame, runs: DataFrame, inputs: int) -> DataFra
 def confusion_of_models(images: DataFrame, tensors: DataFrame, models: DataFrame) -> DataFrame:
     """Images and summed loss per model, split, label and prediction; pairs that don't occur are left out.
 
-    ``images`` is (origin, split, label, pixels), ``models`` the result of
-    :func:`complete_models`.
+    ``images`` is (origin, split, label) with the columns of a decoded image,
+    ``models`` the result of :func:`complete_models`.
     """
-    n_images = images.select("origin").count()
+    n_images, tasks = images.count(), TASKS_PER_CORE * images.sparkSession.sparkContext.defaultParallelism
     size = models.agg(F.sum("parameters")).first()[0] or 0
-    blocks, packs = -(-n_images // IMAGES_PER_BLOCK) or 1, -(-size // PARAMETERS_PER_BLOCK) or 1
+    packs = -(-size // PARAMETERS_PER_BLOCK) or 1
+    blocks = max(-(-n_images // IMAGES_PER_BLOCK), min(-(-n_images // IMAGES_AT_A_TIME), -(-tasks // packs))) or 1
 
     def every(n: int, name: str):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
 
-    left = images.select("split", "label", "pixels", F.pmod(F.xxhash64("origin"), F.lit(blocks)).cast("int").alias("block"),
-                         every(packs, "pack"))
-    right = tensors.join(models.select("run_id", "epoch", "output_relu"), ["run_id", "epoch"]).select(
-        "run_id", "epoch", "output_relu", "layer", "kind", "i", "value",
-        F.pmod(F.xxhash64("run_id", "epoch"), F.lit(packs)).cast("int").alias("pack"), every(blocks, "block"))
+    left = rgb_rows(images, ["origin", "split", "label"]).select(
+        "split", "label", "rgb", F.pmod(F.xxhash64("origin"), F.lit(blocks)).cast("int").alias("block"), every(packs, "pack"))
+    layers = tensors.join(models.select("run_id", "epoch", "output_relu"), ["run_id", "epoch"]).groupBy(
+        "run_id", "epoch", "output_relu").agg(F.sort_array(F.collect_list(F.struct("layer", "kind", "i", "value"))).alias("rows"))
+    right = layers.select(
+        "run_id", "epoch", "output_relu", F.pmod(F.xxhash64("run_id", "epoch"), F.lit(packs)).cast("int").alias("pack"),
+        F.transform(F.filter("rows", lambda r: r["kind"] == "b"), lambda r: F.size(r["value"])).alias("widths"),
+        F.flatten(F.transform("rows", lambda r: r["value"])).alias("parameters")).select("*", every(blocks, "block"))
 
     def score(pictures: pa.Table, saved: pa.Table) -> pa.Table:
-        out = []
+        found = [COUNTS.empty_table()]
         if pictures.num_rows and saved.num_rows:
-            x = np.stack(pictures.column("pixels").to_numpy()).astype(np.float64)
+            pixels = np.frombuffer(b"".join(pictures.column("rgb").to_pylist()), dtype=np.uint8).reshape(pictures.num_rows, -1)
             label, split = pictures.column("label").to_numpy().astype(np.int64), pictures.column("split").to_numpy()
-            for (run_id, epoch), rows in saved.to_pandas().groupby(["run_id", "epoch"]):
-                layers = []
-                for _, part in rows.sort_values(["layer", "i"]).groupby("layer"):
-                    weights, bias = part[part["kind"] == "w"]["value"], part[part["kind"] == "b"]["value"]
-                    layers.append(Layer(np.stack(weights).astype(np.float64), bias.iloc[0].astype(np.float64)))
-                outputs = mlp_forward(x, layers, bool(rows["output_relu"].iloc[0]))
-                loss, prediction = row_losses([outputs], label, "mlp")
-                k = outputs.shape[1]
-                for name in np.unique(split):
-                    here = split == name
-                    cell = label[here] * k + prediction[here]
-                    count, total = np.bincount(cell, minlength=k * k), np.bincount(cell, loss[here], minlength=k * k)
-                    out += [(run_id, int(epoch), name, int(c // k), int(c % k), int(count[c]), float(total[c]))
-                            for c in np.flatnonzero(count)]
-        types = [pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
-        names = ["run_id", "epoch", "split", "label", "prediction", "n", "loss"]
-        columns = list(zip(*out)) or [()] * len(names)
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+            alike: dict[tuple, list] = {}
+            for k, (widths, relu) in enumerate(zip(saved.column("widths").to_pylist(), saved.column("output_relu").to_pylist())):
+                alike.setdefault((*widths, relu), []).append(k)
+            for (*widths, relu), places in alike.items():
+                step = max(1, UNITS_AT_A_TIME // max(widths))
+                for start in range(0, len(places), step):
+                    found.append(_confusion(pixels, label, split, saved.take(places[start:start + step]), widths, relu))
+        return pa.concat_tables(found)
 
     found = left.groupBy("block", "pack").cogroup(right.groupBy("block", "pack")).applyInArrow(score, COUNTS_SCHEMA)
     return found.groupBy("run_id", "epoch", "split", "label", "prediction").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"))
 
 
+def _confusion(pixels: np.ndarray, label: np.ndarray, split: np.ndarray, saved: pa.Table, widths: list, relu: bool) -> pa.Table:
+    """Confusion counts and loss sums of networks of one shape, multiplied side by side.
+
+    Arrays are (model, unit, image), so that all first layers are one matrix.
+    """
+    flat = saved.column("parameters").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(saved.num_rows, -1)
+    layers, at, inputs = [], 0, pixels.shape[1]
+    for width in widths:
+        end = at + width * (inputs + 1)
+        bias, weights = np.split(flat[:, at:end].astype(np.float64), [width], axis=1)
+        layers.append((np.ascontiguousarray(weights.reshape(-1, inputs, width).transpose(0, 2, 1)), bias[:, :, None]))
+        at, inputs = end, width
+    if at != flat.shape[1]:
+        raise ValueError(f"expected {at} parameters of a network, found {flat.shape[1]}")
+    names, part_of = np.unique(split, return_inverse=True)
+    shape = (saved.num_rows, len(names), widths[-1], widths[-1])
+    count, total = np.zeros(np.prod(shape), dtype=np.int64), np.zeros(np.prod(shape))
+    for start in range(0, len(label), IMAGES_AT_A_TIME):
+        part = slice(start, start + IMAGES_AT_A_TIME)
+        h, y = (pixels[part] / np.float32(255)).astype(np.float64).T, label[part]
+        for k, (weights, bias) in enumerate(layers):
+            h = np.matmul(weights, h) if k else (weights.reshape(-1, len(h)) @ h).reshape(*weights.shape[:2], -1)
+            h += bias
+            if relu or k < len(layers) - 1:
+                np.maximum(h, 0, out=h)
+        top = h.max(axis=1)
+        loss = np.log(np.exp(h - top[:, None]).sum(axis=1)) + top - h[:, y, np.arange(len(y))]
+        cell = np.ravel_multi_index((np.arange(len(h))[:, None], part_of[part], y, h.argmax(axis=1)), shape).ravel()
+        count += np.bincount(cell, minlength=len(count))
+        total += np.bincount(cell, loss.ravel(), minlength=len(count))
+    cells = np.flatnonzero(count)
+    model, name, actual, prediction = np.unravel_index(cells, shape)
+    return pa.table([saved.column("run_id").take(pa.array(model)), saved.column("epoch").take(pa.array(model)), pa.array(names[name], pa.string()),
+                     actual, prediction, count[cells], total[cells]], names=COUNTS.names).cast(COUNTS)
+
+
 def complete_units(tensors: DataFrame, width: int) -> DataFrame:
     """Parameters of each run's latest logistic checkpoint that has all ``width`` weights and the bias.
 

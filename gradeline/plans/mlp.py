@@ -17,7 +17,7 @@ from gradeline.operators import saved_models as sv
 from gradeline.operators import scoring as sc
 from gradeline.operators.flowers import class_dictionary, class_labels
 from gradeline.operators.training import unflatten
-from gradeline.plans.images import IMAGE_ROOT, labelled_examples
+from gradeline.plans.images import IMAGE_ROOT, kept_images, labelled_examples
 from gradeline.session import scratch_path
 from gradeline.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def evaluate_image_checkpoints(spark: SparkSession, root: str, out: str | None =
     runs = read_table(spark, root, "training_runs").filter(F.col("model") == "mlp")
     labels = class_labels(class_dictionary(read_table(spark, root, "class_names"), "images"))
     models = sv.complete_models(tensors, runs, IMAGE_VALUES).checkpoint()
-    counts = sv.confusion_of_models(labelled_examples(spark, root, image_root), tensors, models)
+    counts = sv.confusion_of_models(kept_images(spark, root, image_root), tensors, models)
     cells = F.array(*[F.struct(F.lit(s).alias("split"), F.lit(a).alias("label"), F.lit(b).alias("prediction"))
                       for s in ("train", "test") for a in labels for b in labels])
     key = ["run_id", "epoch", "split", "label", "prediction"]

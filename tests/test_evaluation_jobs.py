@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gradeline.functions.hashing import hash_key
-from gradeline.operators import newton, saved_models, search, synchronous
+from gradeline.operators import models, newton, saved_models, scoring, search, synchronous
 from gradeline.operators import sampling as ranks
+from gradeline.operators import training as tr
 from gradeline.plans import flowers, logistic, mlp, sampling, training
 from gradeline.sources.tables import read_table
 
@@ -92,6 +94,22 @@ def test_all_saved_models_agree_with_scoring_one(spark, tmp_path, monkeypatch):
     assert abs(row.accuracy * row.n / 100 - sum(n for (a, b), n in one.items() if a == b)) < 1e-6
 
 
+def test_networks_multiplied_side_by_side_equal_each_alone():
+    # made-up pixels and networks
+    rng = np.random.default_rng(5)
+    pixels, label, split = rng.integers(0, 256, (40, 12), dtype=np.uint8), rng.integers(0, 3, 40), np.array(["train", "test"] * 20, dtype=object)
+    flat = [np.concatenate([rng.normal(size=n) for n in (4, 48, 3, 12)]) for _ in range(3)]
+    saved = pa.table({"run_id": ["a", "b", "c"], "epoch": pa.array([1, 1, 2], pa.int32()), "parameters": flat})
+    got = saved_models._confusion(pixels, label, split, saved, [4, 3], False).to_pandas()
+    for run_id, p in zip("abc", flat):
+        layers = [models.Layer(p[4:52].reshape(12, 4), p[:4]), models.Layer(p[55:].reshape(4, 3), p[52:55])]
+        loss, prediction = tr.row_losses([scoring.mlp_forward(pixels / 255, layers, False)], label, "mlp")
+        for name in ("train", "test"):
+            ours, here = got[(got["run_id"] == run_id) & (got["split"] == name)], split == name
+            assert ours["n"].sum() == 20 and abs(ours["loss"].sum() - loss[here].sum()) < 1e-4
+            assert ours["n"][ours["label"] == ours["prediction"]].sum() == (label == prediction)[here].sum()
+
+
 def test_a_model_without_its_bias_is_left_out(spark):
     runs = spark.createDataFrame([("r", [], True)], "run_id string, hidden array<int>, output_relu boolean")
     rows = [("r", e, 0, kind, i, [0.5, 0.5]) for e in (1, 2) for kind, i in (("w", 0), ("w", 1), ("b", 0)) if (e, kind) != (2, "b")]
