@@ -132,6 +132,19 @@ def test_a_callers_evaluator_sees_every_trial_and_all_rows(spark):
     assert all(r.accuracy == (None if r.kernel_size == 3 else r.kernel_size) and r.layers for r in got)
 
 
+def test_rows_are_prepared_once_for_all_trials(spark):
+    trials = read_table(spark, data_dir("sf0.001"), "search_trials")
+    # made-up examples: three rows that train and two that validate
+    rows = spark.createDataFrame([(k, "train" if k < 3 else "val", [float(k), 1.0], 0) for k in range(5)],
+                                 "row_id bigint, split string, features array<float>, y int")
+
+    def evaluator(settings, train, val):
+        return float(train[0].sum() * 10 + val[0].sum())
+
+    got = search.score_trials(trials, rows, evaluator, lambda x: x.sum(axis=1, keepdims=True)).collect()
+    assert len(got) == trials.count() and {r.accuracy for r in got} == {69.0}
+
+
 def test_a_step_of_all_runs_equals_that_of_each_alone(spark, tmp_path):
     names = ("training_runs", "checkpoint_tensors", "class_names", "flower_samples")
     tables = {name: read_table(spark, data_dir("sf0.001"), name) for name in names}
